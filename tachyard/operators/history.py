@@ -37,14 +37,19 @@ def label_history(history: DataFrame, windows: DataFrame, ts: str = "timestamp")
     return label_intervals(history, windows, keys=["asset_id"], ts=ts, label="status")
 
 
-def time_origin(history: DataFrame, ts: str = "timestamp"):
-    """Earliest time over the whole table (one scalar to the driver)."""
-    return history.agg(F.min(ts).alias("o")).collect()[0]["o"]
+def time_origin(history: DataFrame, ts: str = "timestamp") -> int | None:
+    """Earliest time over the whole table, in epoch microseconds (one
+    scalar to the driver)."""
+    return history.agg(F.unix_micros(F.min(ts)).alias("o")).collect()[0]["o"]
 
 
-def add_days_since(df: DataFrame, origin, ts: str = "timestamp", out: str = "days") -> DataFrame:
-    """Fractional days since ``origin`` (a Python datetime)."""
-    return df.withColumn(out, days_between(F.col(ts), F.lit(origin).cast("timestamp")))
+def origin_col(origin_micros: int | None):
+    return F.timestamp_micros(F.lit(origin_micros).cast("long"))
+
+
+def add_days_since(df: DataFrame, origin_micros: int | None, ts: str = "timestamp", out: str = "days") -> DataFrame:
+    """Fractional days since an origin given in epoch microseconds."""
+    return df.withColumn(out, days_between(F.col(ts), origin_col(origin_micros)))
 
 
 def round_binary(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

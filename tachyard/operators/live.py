@@ -13,9 +13,10 @@ LIVE_ORIGIN = "2024-01-01 00:00:00"
 
 
 def _origin_col(origin):
+    """A UTC origin given as ``yyyy-MM-dd HH:mm:ss`` text or epoch micros."""
     if isinstance(origin, str):
         return F.to_timestamp(F.lit(origin + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
-    return F.lit(origin).cast("timestamp")
+    return F.timestamp_micros(F.lit(int(origin)).cast("long"))
 
 
 def align_live_features(df: DataFrame, origin=LIVE_ORIGIN, signals: list[str] | None = None,

@@ -163,7 +163,7 @@ def write_clean_history(spark: SparkSession, root: str, csv_path: str, matrix_pa
 def training_table(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, object]:
     """The model-ready table: labelled, complete, balanced, trimmed and
     rounded, with the time feature in days since the table's earliest
-    sample. Returns (table, time origin)."""
+    sample. Returns (table, time origin in epoch microseconds)."""
     h = history_rows(spark, root)
     origin = H.time_origin(h)
     lab = H.label_history(h, TB.failure_windows(spark, root))
@@ -171,7 +171,7 @@ def training_table(spark: SparkSession, root: str, seed: int = SEED) -> tuple[Da
     balanced = undersample(complete, "status", ["row_index"], seed=seed).drop("_copy", "_h")
     kept, _ = trim_outliers(balanced, S.MODEL_SIGNALS)
     rounded = H.round_binary(kept)
-    feats = rounded.withColumn(S.TIME_FEATURE, days_between(F.col("timestamp"), F.lit(origin).cast("timestamp")))
+    feats = rounded.withColumn(S.TIME_FEATURE, days_between(F.col("timestamp"), H.origin_col(origin)))
     return feats.select("row_index", "asset_id", F.col(S.TIME_FEATURE), *S.MODEL_SIGNALS, "status"), origin
 
 
