@@ -209,3 +209,112 @@ def failure_window_coverage(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("live_rows", F.lit(0)).cast("long").alias("live_rows"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states one job's result over the fleet tables registered as
+# views under their table names; times are compared as naive UTC.
+
+HISTORY_ROWS_SQL = r"""
+    SELECT *,
+           CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS ts
+    FROM compressor_history
+"""
+
+LABELLED_HISTORY_SQL = r"""
+    WITH h AS (""" + HISTORY_ROWS_SQL + r"""),
+    w AS (SELECT asset_id, timezone('UTC', start_ts) AS s, timezone('UTC', end_ts) AS e
+          FROM failure_windows WHERE end_ts IS NOT NULL AND start_ts <= end_ts)
+    SELECT h.*, CAST(CASE WHEN EXISTS (SELECT 1 FROM w WHERE w.asset_id = h.asset_id
+                                       AND h.ts BETWEEN w.s AND w.e) THEN 1 ELSE 0 END AS INTEGER) AS status
+    FROM h WHERE h.ts IS NOT NULL
+"""
+
+_SIGNALS = ["TP2", "TP3", "H1", "DV_pressure", "Reservoirs", "Oil_temperature", "Motor_current", "COMP",
+            "DV_eletric", "Towers", "MPG", "LPS", "Pressure_switch", "Oil_level", "Caudal_impulses"]
+
+LABEL_HISTORY_SQL = (
+    "SELECT row_index, asset_id, ts AS \"timestamp\", status FROM (" + LABELLED_HISTORY_SQL + ")"
+)
+
+INGEST_HISTORY_SQL = (
+    "SELECT asset_id, ts AS \"timestamp\", " + ", ".join(_SIGNALS)
+    + " FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL"
+)
+
+DAYS_SINCE_START_SQL = (
+    "WITH h AS (" + HISTORY_ROWS_SQL + ") SELECT row_index, "
+    "CAST(epoch_us(ts) - (SELECT min(epoch_us(ts)) FROM h) AS DOUBLE) / 86400000000.0 AS days "
+    "FROM h WHERE ts IS NOT NULL"
+)
+
+PROFILE_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{t}' AS data_type, count(\"{c}\") AS non_null, count(*) AS \"rows\" "
+    f"FROM compressor_history"
+    for c, t in [("row_index", "bigint"), ("asset_id", "bigint"), ("timestamp", "string")]
+    + [(s, "double") for s in _SIGNALS]
+)
+
+DESCRIBE_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+    f"max({c}) AS max FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL"
+    for c in _SIGNALS
+)
+
+CLASS_COUNTS_SQL = (
+    "SELECT status, count(*) AS \"rows\" FROM (" + LABELLED_HISTORY_SQL + ") GROUP BY status "
+    "ORDER BY \"rows\" DESC, status"
+)
+
+OUTLIER_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS col, (SELECT count(*) FROM h WHERE {c} < q.q1 - 1.5 * (q.q3 - q.q1) "
+    f"OR {c} > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers, q.q1 - 1.5 * (q.q3 - q.q1) AS ll, "
+    f"q.q3 + 1.5 * (q.q3 - q.q1) AS ul, q.q1, q.q3 "
+    f"FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM h) q"
+    for c in _SIGNALS
+)
+OUTLIER_REPORT_SQL = "WITH h AS (SELECT * FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL) " + OUTLIER_REPORT_SQL
+
+ROUND_BINARY_SIGNALS_SQL = (
+    "SELECT row_index, " + ", ".join(f"CAST(round_even({c}, 0) AS DOUBLE) AS {c}"
+                                     for c in ["LPS", "Pressure_switch", "Oil_level", "Caudal_impulses"])
+    + " FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL"
+)
+
+PREVIEW_FAILURES_SQL = (
+    "SELECT row_index, asset_id, ts AS \"timestamp\", status FROM (" + LABELLED_HISTORY_SQL + ") "
+    "WHERE status = 1 ORDER BY ts, row_index LIMIT 5"
+)
+
+FEATURE_BY_LABEL_BINS_SQL = (
+    "WITH lab AS (" + LABELLED_HISTORY_SQL + "), "
+    "long AS (UNPIVOT (SELECT status, " + ", ".join(_SIGNALS) + " FROM lab) ON "
+    + ", ".join(_SIGNALS) + " INTO NAME col VALUE x), "
+    "lims AS (SELECT col, min(x) AS m, max(x) AS mx FROM long GROUP BY col) "
+    "SELECT l.col, l.status, CAST(CASE WHEN lims.mx = lims.m THEN 1 "
+    "ELSE least(floor(20 * (l.x - lims.m) / (lims.mx - lims.m)) + 1, 20) END AS INTEGER) AS bin, "
+    "count(*) AS \"rows\" FROM long l JOIN lims USING (col) GROUP BY ALL"
+)
+
+DROP_INCOMPLETE_ROWS_SQL = (
+    "SELECT row_index, asset_id FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _SIGNALS)
+)
+
+LIVE_TIME_EXPR = r"""CASE WHEN regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})')
+                         THEN timezone('UTC', try_cast(sent_at AS TIMESTAMPTZ)) END"""
+
+FAILURE_WINDOW_COVERAGE_SQL = (
+    "WITH h AS (SELECT asset_id, ts FROM (" + HISTORY_ROWS_SQL + ") WHERE ts IS NOT NULL), "
+    "l AS (SELECT asset_id, " + LIVE_TIME_EXPR + " AS ts FROM live_feed), "
+    "w AS (SELECT DISTINCT window_id, asset_id, timezone('UTC', start_ts) AS s, timezone('UTC', end_ts) AS e, "
+    "COALESCE(end_ts IS NOT NULL AND start_ts <= end_ts, false) AS valid FROM failure_windows) "
+    "SELECT window_id, asset_id, valid, "
+    "CASE WHEN valid THEN (SELECT count(*) FROM h WHERE h.asset_id = w.asset_id AND h.ts BETWEEN w.s AND w.e) "
+    "ELSE 0 END AS history_rows, "
+    "CASE WHEN valid THEN (SELECT count(*) FROM l WHERE l.asset_id = w.asset_id AND l.ts BETWEEN w.s AND w.e) "
+    "ELSE 0 END AS live_rows FROM w"
+)

@@ -362,3 +362,63 @@ def threshold_roc(spark: SparkSession, root: str) -> DataFrame:
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
     return MT.log_loss(stand_in_scores(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STAND_IN_SQL = (
+    "WITH lab AS (" + HP.LABELLED_HISTORY_SQL + "), s AS (SELECT status AS label, Oil_temperature AS x "
+    "FROM lab WHERE Oil_temperature IS NOT NULL), lim AS (SELECT min(x) AS m, max(x) AS mx FROM s), "
+    "p AS (SELECT label, CASE WHEN lim.mx = lim.m THEN 0.0 ELSE (x - lim.m) / (lim.mx - lim.m) END AS probability "
+    "FROM s, lim), sc AS (SELECT label, probability, CASE WHEN probability > 0.5 THEN 1 ELSE 0 END AS prediction FROM p)"
+)
+
+CONFUSION_MATRIX_SQL = (
+    _STAND_IN_SQL + ", grid AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(label, prediction)) "
+    "SELECT g.label, g.prediction, (SELECT count(*) FROM sc WHERE sc.label = g.label AND sc.prediction = g.prediction) "
+    "AS \"rows\" FROM grid g"
+)
+
+ACCURACY_SQL = (
+    _STAND_IN_SQL + " SELECT count(*) AS n, count(*) FILTER (WHERE label = prediction) AS correct, "
+    "CASE WHEN count(*) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE label = prediction) AS DOUBLE) / count(*) END "
+    "AS accuracy FROM sc"
+)
+
+CLASSIFICATION_REPORT_SQL = (
+    _STAND_IN_SQL + ", c AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, "
+    "count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp, count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, "
+    "count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM sc), "
+    "k AS (SELECT '1' AS label, tp AS t, fp AS f_p, fn AS f_n FROM c UNION ALL SELECT '0', tn, fn, fp FROM c), "
+    "m AS (SELECT label, CASE WHEN t + f_p = 0 THEN 0.0 ELSE t / (t + f_p) END AS precision, "
+    "CASE WHEN t + f_n = 0 THEN 0.0 ELSE t / (t + f_n) END AS recall, t + f_n AS support FROM k), "
+    "m2 AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m) "
+    "SELECT label, precision, recall, f1, support FROM m2 UNION ALL "
+    "SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM m2 UNION ALL "
+    "SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support), "
+    "sum(f1 * support) / sum(support), sum(support) FROM m2"
+)
+
+THRESHOLD_ROC_SQL = (
+    _STAND_IN_SQL + ", t AS (SELECT * FROM (VALUES (0.2), (0.4), (0.6), (0.8)) v(threshold)), "
+    "c AS (SELECT t.threshold, count(*) FILTER (WHERE sc.label = 1 AND sc.probability > t.threshold) AS tp, "
+    "count(*) FILTER (WHERE sc.label = 1 AND NOT sc.probability > t.threshold) AS fn, "
+    "count(*) FILTER (WHERE sc.label = 0 AND sc.probability > t.threshold) AS fp, "
+    "count(*) FILTER (WHERE sc.label = 0 AND NOT sc.probability > t.threshold) AS tn FROM t, sc GROUP BY t.threshold), "
+    "r AS (SELECT CAST(threshold AS DOUBLE) AS threshold, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS tpr, "
+    "CASE WHEN fp + tn = 0 THEN 0.0 ELSE fp / (fp + tn) END AS fpr FROM c) "
+    "SELECT threshold, tpr, fpr, (1 + tpr - fpr) / 2 AS auc FROM r"
+)
+
+LOG_LOSS_SQL = (
+    _STAND_IN_SQL + ", p2 AS (SELECT label, least(greatest(probability, 1e-7), 1 - 1e-7) AS p FROM sc) "
+    "SELECT count(*) AS n, avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss FROM p2"
+)
+
+TOP_FEATURE_SQL = (
+    "WITH l AS (SELECT *, " + HP.LIVE_TIME_EXPR + " AS t FROM live_feed), ok AS (SELECT DISTINCT event_id, ["
+    + ", ".join(S.MODEL_SIGNALS) + "] AS v FROM l WHERE t IS NOT NULL AND "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in S.MODEL_SIGNALS)
+    + ") SELECT event_id, ["
+    + ", ".join(f"'{c}'" for c in S.MODEL_SIGNALS) + "][list_position(v, list_max(v))] AS responsible_feature FROM ok"
+)

@@ -107,3 +107,70 @@ def live_feed_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def align_live_features(spark: SparkSession, root: str) -> DataFrame:
     return LV.align_live_features(TB.live_feed(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SIGNALS = list(S.MODEL_SIGNALS)
+
+LIVE_TIME_EXPR = r"""CASE WHEN regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})')
+                          THEN timezone('UTC', try_cast(sent_at AS TIMESTAMPTZ)) END"""
+
+ALIGN_LIVE_FEATURES_SQL = (
+    "SELECT event_id, asset_id, t AS event_time, "
+    "CAST(epoch_us(t) - epoch_us(TIMESTAMP '2024-01-01 00:00:00') AS DOUBLE) / 86400000000.0 AS days, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _SIGNALS)
+    + " FROM (SELECT *, " + LIVE_TIME_EXPR + " AS t FROM live_feed)"
+)
+
+LIVE_FEED_QUALITY_SQL = (
+    "WITH l AS (SELECT *, " + LIVE_TIME_EXPR + " AS t, ("
+    + " AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}))" for c in _SIGNALS)
+    + ") AS complete FROM live_feed) "
+    "SELECT asset_id, count(*) AS \"rows\", count(DISTINCT event_id) AS distinct_events, "
+    "count(*) FILTER (WHERE t IS NULL) AS bad_time, "
+    "count(*) FILTER (WHERE t IS NOT NULL AND NOT complete) AS incomplete, "
+    "count(*) FILTER (WHERE t IS NOT NULL AND complete) AS scorable, "
+    "count(*) FILTER (WHERE t IS NOT NULL AND epoch_us(timezone('UTC', arrived_at)) - epoch_us(t) > 3600000000) AS late "
+    "FROM l GROUP BY asset_id"
+)
+
+_HOT_OIL_SQL = (
+    "SELECT event_id, asset_id, t AS event_time, "
+    "CAST(COALESCE(NOT isnan(Oil_temperature) AND Oil_temperature > 70, false) AS INTEGER) AS anomaly "
+    "FROM (SELECT *, " + LIVE_TIME_EXPR + " AS t FROM live_feed) WHERE t IS NOT NULL"
+)
+
+_TRAILING_SQL = (
+    "WITH f AS (" + _HOT_OIL_SQL + "), w AS (SELECT *, "
+    "count(*) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c_all, "
+    "sum(anomaly) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s_all, "
+    "count(*) OVER (PARTITION BY asset_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 8 HOUR PRECEDING) AS c_old, "
+    "COALESCE(sum(anomaly) OVER (PARTITION BY asset_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 8 HOUR PRECEDING), 0) AS s_old "
+    "FROM f) SELECT event_id, asset_id, event_time, anomaly, "
+    "CAST(s_all - s_old AS DOUBLE) / (c_all - c_old) AS anomaly_rate FROM w"
+)
+
+TRAILING_ANOMALY_RATE_SQL = _TRAILING_SQL
+
+EXPANDING_THRESHOLD_SQL = (
+    "WITH r AS (" + _TRAILING_SQL + "), q AS (SELECT *, "
+    "row_number() OVER (PARTITION BY asset_id ORDER BY event_time, event_id) AS rn, "
+    "quantile_cont(anomaly_rate, 0.25) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS q1, "
+    "quantile_cont(anomaly_rate, 0.75) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS q3 "
+    "FROM r) SELECT event_id, asset_id, event_time, anomaly, anomaly_rate, "
+    "CASE WHEN rn <= 10 THEN 0.3 ELSE q3 + 3 * (q3 - q1) END AS dynamic_threshold FROM q"
+)
+
+RECENT_ANOMALY_RATE_SQL = (
+    "WITH f AS (" + _HOT_OIL_SQL + ") SELECT event_id, asset_id, event_time, anomaly, "
+    "avg(anomaly) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) "
+    "AS anomaly_rate_last_cache FROM f"
+)
+
+RECENT_FLAG_THRESHOLD_SQL = (
+    "WITH f AS (" + _HOT_OIL_SQL + "), q AS (SELECT *, "
+    "quantile_cont(anomaly, 0.25) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) AS q1, "
+    "quantile_cont(anomaly, 0.75) OVER (PARTITION BY asset_id ORDER BY event_time, event_id ROWS BETWEEN 999 PRECEDING AND CURRENT ROW) AS q3 "
+    "FROM f) SELECT event_id, asset_id, event_time, anomaly, q3 + 1.5 * (q3 - q1) AS dynamic_threshold FROM q"
+)

@@ -100,3 +100,34 @@ def full_frame_points(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows with a payload time, shaped as time-series points."""
     kept = cleaned_full_rows(spark, root, fill_time=False).filter(F.col("timestamp").isNotNull())
     return FR.to_points(kept, S.FULL_ANALOG)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+DECODED_TIME_EXPR = (
+    "CASE WHEN json_type(j->'timestamp') IN " + _NUMBER_TYPES + " THEN "
+    "make_timestamp(CAST(round(try_cast(j->>'timestamp' AS DECIMAL(38, 9)) * 1000000) AS BIGINT)) "
+    "WHEN json_type(j->'timestamp') = 'VARCHAR' AND regexp_full_match(j->>'timestamp', "
+    r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})') "
+    "THEN timezone('UTC', try_cast(j->>'timestamp' AS TIMESTAMPTZ)) END"
+)
+
+
+def _float_field(name: str) -> str:
+    return (f"CASE WHEN json_type(j->'{name}') IN {_NUMBER_TYPES} AND NOT isnan(CAST(j->>'{name}' AS DOUBLE)) "
+            f"THEN CAST(CAST(j->>'{name}' AS DOUBLE) AS FLOAT) END AS {name}")
+
+
+def _bool_field(name: str) -> str:
+    return f"CASE WHEN json_type(j->'{name}') = 'BOOLEAN' THEN CAST(j->>'{name}' AS BOOLEAN) END AS {name}"
+
+
+DECODE_FRAMES_SQL = (
+    "WITH m AS (SELECT msg_id, asset_id, CASE WHEN json_type(try_cast(value AS JSON)) = 'OBJECT' "
+    "THEN try_cast(value AS JSON) END AS j FROM frame_messages WHERE topic = 'fulldata') "
+    "SELECT msg_id, asset_id, " + DECODED_TIME_EXPR + " AS \"timestamp\", "
+    + ", ".join([_float_field(c) for c in S.FULL_ANALOG] + [_bool_field(c) for c in S.FULL_DIGITAL])
+    + " FROM m"
+)
