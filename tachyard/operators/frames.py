@@ -25,8 +25,9 @@ def payload_schema(topic: str):
 
 def parse_payload(value: Column, schema) -> Column:
     """The payload as a struct; NULL when the text is NULL or not a JSON
-    object."""
-    return F.from_json(value.cast("string"), schema, _JSON_OPTIONS)
+    object (a top-level array or scalar is not an object)."""
+    text = value.cast("string")
+    return F.when(text.rlike(r"^\s*\{"), F.from_json(text, schema, _JSON_OPTIONS))
 
 
 def decode_frames(df: DataFrame, topic: str = S.TOPIC_FULL, keep: tuple = ("msg_id", "asset_id"),

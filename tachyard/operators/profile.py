@@ -142,31 +142,63 @@ def outlier_report(df: DataFrame, cols: list[str], k: float = 1.5, approx: bool
 
 def correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair over pairwise-complete
-    rows; NULL with fewer than two rows or a constant side."""
-    aggs = []
-    pairs = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            xa = F.when(F.col(b).isNotNull(), F.col(a).cast("double"))
-            xb = F.when(F.col(a).isNotNull(), F.col(b).cast("double"))
-            cov = F.covar_samp(xa, xb)
-            den = F.stddev_samp(xa) * F.stddev_samp(xb)
-            r = F.try_divide(cov, den)
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            else:
-                r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-            name = f"c{i}_{j}"
-            aggs.append(F.when(F.count(xa) >= 2, r).alias(name))
-            pairs[(i, j)] = name
-    one = df.agg(*aggs)
-    structs = []
+    rows; NULL with fewer than two rows or a constant side.
+
+    Two passes: the column means, then one ``mapInPandas`` pass in which
+    every task reduces its rows to pairwise co-moment matrices (counts and
+    sums of the mean-centred values and their products, masked to rows
+    where both columns are present; ``k x k`` numbers per task). The
+    matrices are summed in one small aggregation and the correlations are
+    formed from the totals.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    centre = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)], dtype=float)
+    names = ["n", "sa", "sb", "saa", "sbb", "sab"]
+    schema = T.StructType([T.StructField(n, T.ArrayType(T.DoubleType())) for n in names])
+
+    def moments(batches):
+        acc = {n: np.zeros((k, k)) for n in names}
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float) - centre
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            x0 = np.where(present, x, 0.0)
+            acc["n"] += m.T @ m
+            acc["sa"] += x0.T @ m
+            acc["sb"] += m.T @ x0
+            acc["saa"] += (x0 * x0).T @ m
+            acc["sbb"] += m.T @ (x0 * x0)
+            acc["sab"] += x0.T @ x0
+        yield pd.DataFrame({n: [acc[n].reshape(-1).tolist()] for n in names})
+
+    staged = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = staged.mapInPandas(moments, schema)
+    sums = parts.agg(*[
+        F.aggregate(F.collect_list(n), F.array_repeat(F.lit(0.0), k * k),
+                    lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias(n)
+        for n in names
+    ]).collect()[0]
+    tot = {n: np.array(sums[n], dtype=float).reshape(k, k) for n in names}
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            name = pairs[(min(i, j), max(i, j))]
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("corr")))
-    return _long(one, structs)
+            n = tot["n"][i, j]
+            r = None
+            if n >= 2:
+                cov = tot["sab"][i, j] - tot["sa"][i, j] * tot["sb"][i, j] / n
+                va = tot["saa"][i, j] - tot["sa"][i, j] ** 2 / n
+                vb = tot["sbb"][i, j] - tot["sb"][i, j] ** 2 / n
+                scale_a = max(tot["saa"][i, j], 1e-300)
+                scale_b = max(tot["sbb"][i, j], 1e-300)
+                if va > 1e-12 * scale_a and vb > 1e-12 * scale_b:
+                    r = 1.0 if i == j else float(min(max(cov / np.sqrt(va * vb), -1.0), 1.0))
+            rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
 
 
 def feature_by_label(df: DataFrame, cols: list[str], label: str = "status", bins: int = 20) -> DataFrame:
