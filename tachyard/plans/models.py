@@ -47,7 +47,7 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
     for t in tables:
         p = jvm.org.apache.hadoop.fs.Path(TB.table_path(root, t))
         fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p):
+        for st in fs.globStatus(p) or []:
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 

@@ -1,7 +1,7 @@
 """Readers for the fleet tables and the sensor catalog.
 
-Every table is one Parquet dataset under a root folder, named after the
-table. Readers return lazy DataFrames, so column pruning and filters reach
+Every table is a Parquet file (or a set of part files) under a root folder,
+named after the table. Readers return lazy DataFrames, so column pruning and filters reach
 the Parquet scan.
 """
 
@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from tachyard import schemas as S
 
 
+def table_file_pattern(name: str) -> str:
+    """File-name pattern of a table: ``name.parquet`` or split parts named
+    ``name-<part>.parquet``."""
+    return f"{name}{{,-*}}.parquet"
+
+
 def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{table_file_pattern(name)}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
