@@ -105,12 +105,24 @@ def seconds_to_nanos(c) -> Column:
     return (_col(c).cast("decimal(38,9)") * F.lit(1_000_000_000)).cast("long")
 
 
+def utc_wall_clock(ts) -> Column:
+    """The instant shifted so that formatting it in the session time zone
+    shows its UTC wall-clock time (a no-op in a UTC session)."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+
+
+def format_utc(ts, fmt: str) -> Column:
+    """Format an instant as UTC wall-clock text, whatever the session zone."""
+    return F.date_format(utc_wall_clock(ts), fmt)
+
+
 def to_iso_utc(ts) -> Column:
     """UTC ISO text ending in `Z`, with six fraction digits only when the
     fraction is not zero."""
     t = _col(ts)
-    whole = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(t, "SSSSSS")
+    wall = utc_wall_clock(t)
+    whole = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    frac = F.date_format(wall, "SSSSSS")
     return F.when(t.isNull(), F.lit(None).cast("string")).when(
         frac == "000000", F.concat(whole, F.lit("Z"))
     ).otherwise(F.concat(whole, F.lit("."), frac, F.lit("Z")))

@@ -40,6 +40,7 @@ from tachyard.models.scalers import fit_minmax, fit_standard, scaled_column
 MODEL_KINDS = ["logistic", "gaussian_nb", "multinomial_nb", "bernoulli_nb", "boosted_trees", "mlp"]
 
 FEATURES_VEC = "_features"
+ROWS_PER_PARTITION = 200_000
 
 
 def model_features(kind: str) -> list[str]:
@@ -83,9 +84,16 @@ def fit_model(train: DataFrame, kind: str, origin_micros: int | None, label: str
     else:
         scaler = None
     data = assemble(train, feats, scaler, transform, keep=[F.col(label).cast("double").alias("label")])
+    # Iterative estimators scan their input once per iteration: size the
+    # partitions to the data (about ROWS_PER_PARTITION rows each, never more
+    # than the cluster's parallelism) and keep the assembled vectors cached
+    # for the duration of the fit.
+    n = train.count()
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
+    data = data.repartition(parts).persist()
     info: dict = {}
     if kind == "logistic":
-        n = data.count()
         est = LogisticRegression(featuresCol=FEATURES_VEC, labelCol="label", regParam=1.0 / max(n, 1),
                                  elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-4)
     elif kind == "gaussian_nb":
@@ -102,7 +110,10 @@ def fit_model(train: DataFrame, kind: str, origin_micros: int | None, label: str
                                              maxIter=200, seed=seed, blockSize=32)
     else:
         raise ValueError(f"unknown model kind {kind}")
-    model = est.fit(data)
+    try:
+        model = est.fit(data)
+    finally:
+        data.unpersist()
     if kind == "logistic":
         info["coefficients"] = [float(x) for x in model.coefficients]
         info["intercept"] = float(model.intercept)

@@ -21,26 +21,42 @@ from tachyard.operators.materialize import materialize
 from tachyard.operators.profile import fences
 
 
+def _column_stats(base: DataFrame, keep: Column, cols: list[str], approx: bool) -> dict:
+    """Quartiles, minimum and maximum of each column over the kept rows, in
+    one aggregation."""
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c)
+        q = F.percentile_approx(x, [0.25, 0.75], 10000) if approx else F.percentile(
+            x, F.array(F.lit(0.25), F.lit(0.75))
+        )
+        aggs += [q.alias(f"q{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = base.filter(keep).agg(*aggs).collect()[0]
+    return {c: (row[f"q{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
+
+
 def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int = 5,
                   approx: bool = False, write_input: bool = True) -> tuple[DataFrame, list[dict]]:
-    """Return (kept rows, log of the filters applied)."""
+    """Return (kept rows, log of the filters applied).
+
+    Each visit costs one aggregation of one column: the exact quartile
+    state (a counter per distinct value) dominates the cost, so statistics
+    are not computed ahead for columns whose rows may still change.
+    """
     base = materialize(df, "trim-input") if write_input else df
     keep: Column = F.lit(True)
     log: list[dict] = []
     for p in range(passes):
         changed = False
         for c in cols:
-            x = F.col(c)
-            q = F.percentile_approx(x, [0.25, 0.75], 10000) if approx else F.percentile(
-                x, F.array(F.lit(0.25), F.lit(0.75))
-            )
-            row = base.filter(keep).agg(q.alias("q"), F.min(x).alias("lo"), F.max(x).alias("hi")).collect()[0]
-            if row["q"] is None:
+            q, lo, hi = _column_stats(base, keep, [c], approx)[c]
+            if q is None:
                 continue
-            q1, q3 = float(row["q"][0]), float(row["q"][1])
+            q1, q3 = float(q[0]), float(q[1])
             ll, ul = fences(q1, q3, k)
-            has_outlier = row["lo"] < ll or row["hi"] > ul
+            has_outlier = lo < ll or hi > ul
             if has_outlier and q1 != q3:
+                x = F.col(c)
                 keep = keep & (x > F.lit(ll)) & (x < F.lit(ul))
                 changed = True
                 log.append({"pass": p, "col": c, "q1": q1, "q3": q3, "ll": ll, "ul": ul})

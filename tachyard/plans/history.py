@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachyard import schemas as S
-from tachyard.functions.timeparse import days_between, parse_live_time
+from tachyard.functions.timeparse import days_between, format_utc, parse_live_time
 from tachyard.operators import history as H
 from tachyard.operators import profile as P
 from tachyard.operators.intervals import interval_join, valid_intervals
@@ -149,7 +149,7 @@ def write_clean_history(spark: SparkSession, root: str, csv_path: str, matrix_pa
     (
         indexed.select(
             "index",
-            F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+            format_utc(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
             *S.MODEL_SIGNALS,
             "status",
         )

@@ -120,7 +120,7 @@ def snapshot_stream(readings: DataFrame, sensors: list[str], lateness: str = "2
                 vals = mat.to_numpy(dtype=float)
                 held = vals[-1].copy()
                 out = pd.DataFrame(vals, columns=sensors)
-                out.insert(0, "tick", pd.to_datetime(grid, unit="s"))
+                out.insert(0, "tick", pd.to_datetime(grid, unit="s", utc=True))
                 out.insert(0, "asset_id", np.full(len(grid), key[0], dtype=np.int64))
                 last_tick = t_ready
             keep = ~use
@@ -244,7 +244,7 @@ def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passth
                 win_us, win_flag, recent = list(wu), list(wf), list(rq)
                 out = pd.DataFrame(res)
                 for c in ts_fields:
-                    out[c] = pd.to_datetime(out[c].astype("int64"), unit="us")
+                    out[c] = pd.to_datetime(out[c].astype("int64"), unit="us", utc=True)
         pending_min = int(buf["_us"].min()) if len(buf) else None
         buf_json = json.dumps({c: buf[c].tolist() for c in keep}) if len(buf) else ""
         state.update((buf_json, win_us, win_flag, json.dumps(fence.to_arrays()), recent))
