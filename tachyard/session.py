@@ -8,7 +8,6 @@ a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,14 +54,16 @@ def work_dir(spark: SparkSession) -> str:
     folder; a cluster session without one is an error.
     """
     sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if d:
+        # The configured folder itself, not the per-application subfolder
+        # SparkContext creates inside it, so saved artifacts outlive the run.
+        return d.rstrip("/")
     d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-        if not d:
-            if not _is_local(spark):
-                raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-            d = tempfile.mkdtemp(prefix="tachyard-")
-        sc.setCheckpointDir(d)
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tachyard-"))
         d = sc.getCheckpointDir()
     return d.rstrip("/")
 
@@ -101,5 +102,3 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
