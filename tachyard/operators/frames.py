@@ -68,6 +68,11 @@ def range_condition(ranges: dict[str, tuple[float, float]]) -> Column:
     return cond
 
 
+def require_timestamp(df: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Skip rows without a time (before a point write)."""
+    return df.filter(F.col(ts).isNotNull())
+
+
 def filter_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
     """Keep rows with every listed sensor inside its inclusive bounds."""
     return df.filter(range_condition(ranges))

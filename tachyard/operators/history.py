@@ -67,6 +67,16 @@ def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.filter(cond)
 
 
+def split_by_label(df: DataFrame, label: str = "status", positive: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(positive rows, other rows)."""
+    return df.filter(F.col(label) == positive), df.filter(~(F.col(label) == positive) | F.col(label).isNull())
+
+
+def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove columns such as the export index."""
+    return df.drop(*cols)
+
+
 def select_features(df: DataFrame, features: list[str], extra: list[str] | None = None) -> DataFrame:
     """Features in training order; a missing column is an error."""
     missing = [c for c in features if c not in df.columns]

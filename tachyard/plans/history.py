@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tachyard import schemas as S
-from tachyard.functions.timeparse import days_between, format_utc, parse_live_time
+from tachyard.functions.timeparse import days_between, parse_live_time
 from tachyard.operators import history as H
 from tachyard.operators import profile as P
 from tachyard.operators.intervals import interval_join, valid_intervals
-from tachyard.operators.ordering import global_index
+from tachyard.operators.materialize import materialize
 from tachyard.operators.sampling import split_train_test, undersample
 from tachyard.operators.trimming import trim_outliers
 from tachyard.sources import tables as TB
+from tachyard.sources.history import write_history_csv, write_matrix
 
 SEED = 42
 LOGISTIC_SEED = 0
@@ -143,21 +144,12 @@ def export_clean_history(spark: SparkSession, root: str) -> DataFrame:
 
 def write_clean_history(spark: SparkSession, root: str, csv_path: str, matrix_path: str) -> None:
     """Write the cleaned history as CSV with header and a leading index in
-    (time, row_index) order, and as a Parquet array column."""
-    c = clean_history(spark, root)
-    indexed = global_index(c, ["timestamp", "row_index"], out="index")
-    (
-        indexed.select(
-            "index",
-            format_utc(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-            *S.MODEL_SIGNALS,
-            "status",
-        )
-        .write.mode("overwrite")
-        .option("header", "true")
-        .csv(csv_path)
-    )
-    c.select("row_index", "asset_id", F.array(*[F.col(x) for x in S.MODEL_SIGNALS], F.col("status").cast("double")).alias("values")).write.mode("overwrite").parquet(matrix_path)
+    (time, row_index) order, and as a Parquet array column (15 signals, then
+    the label)."""
+    c = materialize(clean_history(spark, root), "clean-history")
+    write_history_csv(c, csv_path, ["timestamp", "row_index"], cols=[*S.MODEL_SIGNALS, "status"])
+    write_matrix(c.withColumn("status", F.col("status").cast("double")), [*S.MODEL_SIGNALS, "status"], matrix_path,
+                 keep=["row_index", "asset_id"])
 
 
 def training_table(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, object]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tachyard import schemas as S
+from tachyard.functions.scalar import maintenance_flag
 from tachyard.models import training as TR
 from tachyard.models.forecast import forecast
 from tachyard.models.treeshap import explain, read_trees
@@ -186,13 +187,14 @@ ENRICHED_SCHEMA = T.StructType(list(SCORED_SCHEMA.fields) + [
 ])
 
 
-def _score_stage(spark: SparkSession, root: str, base: str, enrich: bool) -> str:
+def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool = False, with_top: bool = False,
+                 topic: str = "live_predictions") -> str:
     """Score the live feed as a stream: quarantine rows that cannot be
     prepared, publish one prediction per message, and keep the scored rows
-    (with the forecast and the top feature when ``enrich``) for the monitor
-    stage. Returns the folder of scored rows."""
+    (with the noise forecast and its fence, and the top feature, when asked)
+    for the monitor stage. Returns the folder of scored rows."""
     art = MP.monitor_artifact(spark, root)
-    trees = read_trees(spark, MP.artifact_path(spark, root, MP.MONITOR_MODEL) + "/model") if enrich else None
+    trees = read_trees(spark, MP.artifact_path(spark, root, MP.MONITOR_MODEL) + "/model") if with_top else None
     live = read_table_stream(spark, root, "live_feed", S.live_feed_schema())
     aligned = LV.align_live_features(live)
     reason = F.when(F.col("event_time").isNull(), F.lit("bad_time")).otherwise(F.lit("incomplete"))
@@ -211,20 +213,22 @@ def _score_stage(spark: SparkSession, root: str, base: str, enrich: bool) -> str
             s = TR.score(ok, art, keep=["event_id", "asset_id", "event_time"]).select(
                 "event_id", "asset_id", "event_time", "probability", F.col("prediction").alias("anomaly")
             )
-            if enrich:
+            if with_forecast:
                 fc = forecast(ok.select("event_id", *art.features), art, "event_id").select(
-                    "event_id", "future_anomaly_rate"
+                    "event_id", "future_anomaly_rate", F.col("dynamic_threshold").alias("forecast_threshold")
                 )
+                s = s.join(fc, "event_id")
+            if with_top:
                 ready = ok.dropDuplicates(["event_id"]).select(
                     "event_id", *TR.prepared_columns(art.model_features, art.scaler, art.transform)
                 )
                 top = explain(ready, trees, art.model_features, "event_id", long=False).select(
                     "event_id", "responsible_feature"
                 )
-                s = s.join(fc, "event_id").join(top, "event_id")
+                s = s.join(top, "event_id")
             s.write.mode("overwrite").parquet(f"{scored_path}/batch={batch_id}")
             payload = s.select("event_id", "asset_id", F.to_json(F.struct(*s.columns)).alias("value"))
-            write_topic_batch(topic_records(payload, "live_predictions", source_id="event_id"), batch_id,
+            write_topic_batch(topic_records(payload, topic, source_id="event_id"), batch_id,
                               path=f"{base}/predictions")
         finally:
             b.unpersist()
@@ -237,14 +241,28 @@ def _score_stage(spark: SparkSession, root: str, base: str, enrich: bool) -> str
 
 def score_live_stream(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "streams", "score-live")
-    path = _score_stage(spark, root, base, enrich=False)
+    path = _score_stage(spark, root, base)
     return spark.read.parquet(path).select("event_id", "asset_id", "event_time", "probability", "anomaly")
 
 
+def forecast_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The noise-sensitivity monitor on the live feed as a stream: no state
+    between readings, so each micro-batch is scored, expanded and compared
+    on its own; results are published to the future-anomaly topic."""
+    base = scratch_path(spark, "streams", "forecast-monitor")
+    path = _score_stage(spark, root, base, with_forecast=True, topic=S.TOPIC_FUTURE_ANOMALY)
+    return spark.read.parquet(path).select(
+        "event_id", "asset_id", F.col("event_time").alias("timestamp"), F.col("anomaly").alias("current_anomaly"),
+        "future_anomaly_rate",
+        maintenance_flag("future_anomaly_rate", "forecast_threshold").alias("maintenance_flag"),
+        F.col("forecast_threshold").alias("dynamic_threshold"),
+    )
+
+
 def _monitor(spark: SparkSession, root: str, name: str, enrich: bool, mode: str,
              out_fields: list[T.StructField], passthrough: list[str], topic: str) -> DataFrame:
     base = scratch_path(spark, "streams", name)
-    scored_path = _score_stage(spark, root, base, enrich=enrich)
+    scored_path = _score_stage(spark, root, base, with_forecast=enrich, with_top=enrich)
     schema = ENRICHED_SCHEMA if enrich else SCORED_SCHEMA
     cschema = T.StructType(list(schema.fields) + [T.StructField("_control", T.BooleanType())])
     data = read_folder_stream(spark, scored_path, schema).withColumn("_control", F.lit(False))

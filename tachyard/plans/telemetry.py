@@ -67,6 +67,15 @@ def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("msg_id", "asset_id", "topic", "reason")
 
 
+def quarantine_job(spark: SparkSession, root: str, passed_path: str, rejected_path: str) -> dict:
+    """Write rejected records with their reason to a quarantine table and
+    pass the other records on unchanged; returns both row counts."""
+    good, bad = FR.split_quarantine(TB.frame_messages(spark, root))
+    bad.write.mode("overwrite").parquet(rejected_path)
+    good.write.mode("overwrite").parquet(passed_path)
+    return {"passed": spark.read.parquet(passed_path).count(), "rejected": spark.read.parquet(rejected_path).count()}
+
+
 def frame_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per asset and topic: messages, unreadable, no_time, out_of_range, kept."""
     cat = TB.sensor_catalog(spark, root)

@@ -97,3 +97,9 @@ def test_explained_monitor_stream_equals_batch(spark, split_root, small_batches)
 def test_score_stream_equals_batch(spark, split_root, small_batches):
     cols = ["event_id", "asset_id", "event_time", "probability", "anomaly"]
     _same(ST.score_live_stream(spark, split_root), MO.score_live_feed(spark, split_root), cols)
+
+
+def test_forecast_stream_equals_batch(spark, split_root, small_batches):
+    cols = ["event_id", "asset_id", "timestamp", "current_anomaly", "future_anomaly_rate", "maintenance_flag",
+            "dynamic_threshold"]
+    _same(ST.forecast_monitor_stream(spark, split_root), MO.forecast_monitor(spark, split_root), cols)
