@@ -92,6 +92,7 @@ def fit_model(train: DataFrame, kind: str, origin_micros: int | None, label: str
     parallelism = train.sparkSession.sparkContext.defaultParallelism
     parts = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
     data = data.repartition(parts).persist()
+    data.count()
     info: dict = {}
     if kind == "logistic":
         est = LogisticRegression(featuresCol=FEATURES_VEC, labelCol="label", regParam=1.0 / max(n, 1),

@@ -53,11 +53,23 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
 
 
 def training_split(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, int]:
-    """(train, test, time origin): the model-ready table split 80/20."""
-    table, origin = HP.training_table(spark, root)
-    table = materialize(table, "training-table")
-    split = split_train_test(table, ["row_index"], 0.2, seed)
-    split = materialize(split.drop("_h", "_copy"), "training-split")
+    """(train, test, time origin): the model-ready table split 80/20.
+
+    The split table is kept under the work folder, keyed by the input files'
+    fingerprint and the seed, so the training reports, the comparison and
+    the monitors share one preparation run; the time origin is stored with
+    it."""
+    fp = _fingerprint(spark, root, ["compressor_history", "failure_windows"])
+    path = scratch_path(spark, "training", f"split-seed{seed}-{fp}", unique=False)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        table, origin = HP.training_table(spark, root)
+        table = materialize(table, "training-table")
+        split = split_train_test(table, ["row_index"], 0.2, seed).drop("_h", "_copy")
+        split.withColumn("_origin", F.lit(origin).cast("long")).write.mode("overwrite").parquet(path)
+    split = spark.read.parquet(path)
+    origin = split.select("_origin").limit(1).collect()
+    origin = int(origin[0][0]) if origin and origin[0][0] is not None else None
+    split = split.drop("_origin")
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     return train, test, origin
@@ -229,6 +241,13 @@ def scorable_live(spark: SparkSession, root: str, origin_micros: int) -> DataFra
     return ok.withColumn(S.TIME_FEATURE, days_between(F.col("event_time"), H.origin_col(origin_micros)))
 
 
+def live_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Live rows that cannot be scored, with the reason (``bad_time`` or
+    ``incomplete``)."""
+    _, bad = LV.split_scorable(LV.align_live_features(TB.live_feed(spark, root)))
+    return bad.select("event_id", "asset_id", "reason")
+
+
 def score_live_feed(spark: SparkSession, root: str) -> DataFrame:
     art = monitor_artifact(spark, root)
     rows = scorable_live(spark, root, art.origin_micros)

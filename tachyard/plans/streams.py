@@ -97,19 +97,19 @@ def clean_compact_frames(spark: SparkSession, root: str) -> DataFrame:
     return _rows(spark, base, ["msg_id", "asset_id", "timestamp", *S.COMPACT_ANALOG])
 
 
-def _relay(spark: SparkSession, base: str) -> DataFrame:
-    src = read_topic(spark, S.TOPIC_CLEANED_FULL, path=f"{base}/topic")
+def _relay(spark: SparkSession, base: str, topic: str) -> DataFrame:
+    src = read_topic(spark, topic, path=f"{base}/topic")
     q = relay_stream(src, S.TOPIC_REMOTE, checkpoint=f"{base}/relay-checkpoint", topic_path=f"{base}/remote")
     _await(q)
     return spark.read.parquet(f"{base}/remote").select(F.col("source_id").alias("msg_id"), "value")
 
 
 def relay_cleaned_frames(spark: SparkSession, root: str) -> DataFrame:
-    return _relay(spark, _run_clean(spark, root, S.TOPIC_FULL, fill_time=True))
+    return _relay(spark, _run_clean(spark, root, S.TOPIC_FULL, fill_time=True), S.TOPIC_CLEANED_FULL)
 
 
 def relay_compact_frames(spark: SparkSession, root: str) -> DataFrame:
-    return _relay(spark, _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False))
+    return _relay(spark, _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False), S.TOPIC_CLEANED_COMPACT)
 
 
 def point_store_upsert(spark: SparkSession, root: str) -> DataFrame:
