@@ -140,13 +140,19 @@ def snapshot_stream(readings: DataFrame, sensors: list[str], lateness: str = "2
 
 # ---------------------------------------------------------------- monitors
 
-MON_STATE = T.StructType([
-    T.StructField("rows", T.StringType()),      # buffered rows, JSON columns (exact float text)
-    T.StructField("win_us", T.ArrayType(T.LongType())),
-    T.StructField("win_flag", T.ArrayType(T.IntegerType())),
-    T.StructField("fence", T.StringType()),     # expanding quartile state, JSON
-    T.StructField("recent", T.ArrayType(T.IntegerType())),
-])
+def _monitor_state_schema(buffered: list[T.StructField]) -> T.StructType:
+    """Per-asset state: the buffered rows as one typed array per column, the
+    trailing window's times and flags, the expanding quartile state (JSON of
+    distinct values and counts) and the last flags."""
+    return T.StructType(
+        [T.StructField(f"b_{f.name}", T.ArrayType(f.dataType)) for f in buffered]
+        + [
+            T.StructField("win_us", T.ArrayType(T.LongType())),
+            T.StructField("win_flag", T.ArrayType(T.IntegerType())),
+            T.StructField("fence", T.StringType()),
+            T.StructField("recent", T.ArrayType(T.IntegerType())),
+        ]
+    )
 
 
 def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passthrough: list[str],
@@ -169,6 +175,9 @@ def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passth
     staged = scored.withWatermark(time_col, lateness).withColumn("_us", F.unix_micros(F.col(time_col)))
     cols = ["asset_id", time_col, "_us", seq, flag] + passthrough
     keep = [c for c in cols if c != time_col]
+    types = {f.name: f for f in staged.schema.fields}
+    state_schema = _monitor_state_schema([types[c] for c in keep])
+    nk = len(keep)
     out_schema = T.StructType(out_fields)
     out_names = [f.name for f in out_fields]
     ts_fields = {f.name for f in out_fields if isinstance(f.dataType, T.TimestampType)}
@@ -180,10 +189,10 @@ def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passth
             return
         if state.exists:
             st = state.get
-            buf = pd.DataFrame(json.loads(st[0])) if st[0] else pd.DataFrame(columns=keep)
-            win_us, win_flag = list(st[1]), list(st[2])
-            fence = ExpandingFence.from_arrays(json.loads(st[3]) if st[3] else None, k=k_expanding)
-            recent = list(st[4])
+            buf = pd.DataFrame({c: list(st[i] or []) for i, c in enumerate(keep)})
+            win_us, win_flag = list(st[nk]), list(st[nk + 1])
+            fence = ExpandingFence.from_arrays(json.loads(st[nk + 2]) if st[nk + 2] else None, k=k_expanding)
+            recent = list(st[nk + 3])
         else:
             buf = pd.DataFrame(columns=keep)
             win_us, win_flag, recent = [], [], []
@@ -246,12 +255,12 @@ def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passth
                 for c in ts_fields:
                     out[c] = pd.to_datetime(out[c].astype("int64"), unit="us", utc=True)
         pending_min = int(buf["_us"].min()) if len(buf) else None
-        buf_json = json.dumps({c: buf[c].tolist() for c in keep}) if len(buf) else ""
-        state.update((buf_json, win_us, win_flag, json.dumps(fence.to_arrays()), recent))
+        buffered = tuple([None if pd.isna(v) else v for v in buf[c].tolist()] for c in keep)
+        state.update(buffered + (win_us, win_flag, json.dumps(fence.to_arrays()), recent))
         _set_timeout(state, pending_min)
         if out is not None and len(out):
             yield out
 
     return staged.select(*cols, "_control").groupBy("asset_id").applyInPandasWithState(
-        fn, out_schema, MON_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
