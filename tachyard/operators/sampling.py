@@ -27,8 +27,14 @@ def itemize(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     return grouped.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n")
 
 
-def with_hash(items: DataFrame, seed: int, id_cols: list[str]) -> DataFrame:
-    return items.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in id_cols], F.col("_copy")))
+def with_hash(items: DataFrame, seed: int, id_cols: list[str], purpose: str) -> DataFrame:
+    """Seeded item hash. ``purpose`` names the draw, so that two draws with
+    the same seed (balancing, then splitting the balanced rows) are
+    independent: without it the rows kept for their low hashes would also
+    be the ones drawn first by the split."""
+    return items.withColumn(
+        "_h", F.xxhash64(F.lit(purpose), F.lit(int(seed)), *[F.col(c) for c in id_cols], F.col("_copy"))
+    )
 
 
 def rank_segments(items: DataFrame, cuts: list[int], tiebreak: list[str]) -> DataFrame:
@@ -78,7 +84,7 @@ def undersample(df: DataFrame, label: str, id_cols: list[str], seed: int = 42,
                 positive: int = 1) -> DataFrame:
     """Every positive item once plus exactly as many negative items drawn
     uniformly without replacement; too few negatives is an error."""
-    items = with_hash(itemize(df), seed, id_cols)
+    items = with_hash(itemize(df), seed, id_cols, "balance")
     pos = items.filter(F.col(label) == positive)
     neg = items.filter(F.col(label) != positive)
     p = pos.count()
@@ -96,7 +102,7 @@ def split_train_test(df: DataFrame, id_cols: list[str], test_size: float = 0.2,
     ``m`` training items in shuffled order become ``validation``."""
     import math
 
-    items = with_hash(itemize(df), seed, id_cols)
+    items = with_hash(itemize(df), seed, id_cols, "split")
     n = items.count()
     t = math.ceil(round(test_size * n, 9))
     cuts = [t]

@@ -167,6 +167,26 @@ def training_table(spark: SparkSession, root: str, seed: int = SEED) -> tuple[Da
     return feats.select("row_index", "asset_id", F.col(S.TIME_FEATURE), *S.MODEL_SIGNALS, "status"), origin
 
 
+def training_set_summary(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Rows per class after each preparation step (``labelled``,
+    ``complete``, ``balanced``, ``trimmed``), to see what each step keeps;
+    rounding changes values, not rows."""
+    h = history_rows(spark, root)
+    lab = H.label_history(h, TB.failure_windows(spark, root))
+    complete = H.drop_incomplete(lab)
+    balanced = materialize(undersample(complete, "status", ["row_index"], seed=seed).drop("_copy", "_h"),
+                           "summary-balanced")
+    kept, _ = trim_outliers(balanced, S.MODEL_SIGNALS)
+    steps = [("labelled", 1, lab), ("complete", 2, complete), ("balanced", 3, balanced), ("trimmed", 4, kept)]
+    parts = [d.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("step"), F.lit(order).alias("step_order"), "status", "rows")
+             for name, order, d in steps]
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
+
+
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     """The whole preparation job as one table: row identity, the 16 model
     features and the label."""

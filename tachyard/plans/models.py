@@ -36,6 +36,9 @@ from tachyard.sources import tables as TB
 SEED = 42
 LOGISTIC_SEED = 0
 MONITOR_MODEL = "boosted_trees"
+# Version of the preparation (balancing, trimming, split) baked into saved
+# splits and artifacts; a change of preparation must not reuse old ones.
+PREPARATION = "p2"
 
 
 # ---------------------------------------------------------------- training data
@@ -52,47 +55,56 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def training_split(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, int]:
-    """(train, test, time origin): the model-ready table split 80/20.
+def training_parts(spark: SparkSession, root: str, seed: int = SEED) -> tuple[dict[str, DataFrame], int]:
+    """The model-ready table split 64/16/20 into ``fit``, ``validation`` and
+    ``test`` rows (the validation rows are the last fifth of the training
+    rows in the split's shuffled order), and the time origin.
 
     The split table is kept under the work folder, keyed by the input files'
     fingerprint and the seed, so the training reports, the comparison and
     the monitors share one preparation run; the time origin is stored with
     it."""
     fp = _fingerprint(spark, root, ["compressor_history", "failure_windows"])
-    path = scratch_path(spark, "training", f"split-seed{seed}-{fp}", unique=False)
+    path = scratch_path(spark, "training", f"parts-seed{seed}-{PREPARATION}-{fp}", unique=False)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         table, origin = HP.training_table(spark, root)
         table = materialize(table, "training-table")
-        split = split_train_test(table, ["row_index"], 0.2, seed).drop("_h", "_copy")
+        split = split_train_test(table, ["row_index"], 0.2, seed, validation=0.2).drop("_h", "_copy")
         split.withColumn("_origin", F.lit(origin).cast("long")).write.mode("overwrite").parquet(path)
     split = spark.read.parquet(path)
     origin = split.select("_origin").limit(1).collect()
     origin = int(origin[0][0]) if origin and origin[0][0] is not None else None
     split = split.drop("_origin")
-    train = split.filter(F.col("split") == "train").drop("split")
-    test = split.filter(F.col("split") == "test").drop("split")
-    return train, test, origin
+    parts = {
+        "fit": split.filter(F.col("split") == "train").drop("split"),
+        "validation": split.filter(F.col("split") == "validation").drop("split"),
+        "test": split.filter(F.col("split") == "test").drop("split"),
+    }
+    return parts, origin
+
+
+def training_split(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, DataFrame, int]:
+    """(train, test, time origin): the model-ready table split 80/20."""
+    parts, origin = training_parts(spark, root, seed)
+    return parts["fit"].unionByName(parts["validation"]), parts["test"], origin
 
 
 def artifact_path(spark: SparkSession, root: str, kind: str, seed: int = SEED) -> str:
     fp = _fingerprint(spark, root, ["compressor_history", "failure_windows"])
-    return scratch_path(spark, "artifacts", f"{kind}-seed{seed}-{fp}", unique=False)
+    return scratch_path(spark, "artifacts", f"{kind}-seed{seed}-{PREPARATION}-{fp}", unique=False)
 
 
 def fit_and_save(spark: SparkSession, root: str, kind: str, seed: int = SEED) -> tuple[Artifact, dict]:
     """Fit one model kind on its training split, save it, and evaluate it on
     the test rows."""
     split_seed = LOGISTIC_SEED if kind == "logistic" else seed
-    train, test, origin = training_split(spark, root, split_seed)
-    validation = None
+    parts, origin = training_parts(spark, root, split_seed)
+    train = parts["fit"].unionByName(parts["validation"])
+    test = parts["test"]
     if kind == "mlp":
-        parts = split_train_test(train, ["row_index"], 0.2, split_seed).drop("_h", "_copy")
-        validation = parts.filter(F.col("split") == "test").drop("split")
-        fit_rows = parts.filter(F.col("split") == "train").drop("split")
+        art = TR.fit_model(parts["fit"], kind, origin, seed=seed, validation=parts["validation"])
     else:
-        fit_rows = train
-    art = TR.fit_model(fit_rows, kind, origin, seed=seed, validation=validation)
+        art = TR.fit_model(train, kind, origin, seed=seed)
     path = artifact_path(spark, root, kind, seed)
     save_artifact(spark, art, path)
     return art, evaluate(art, train, test)
@@ -180,16 +192,15 @@ def train_mlp(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """All six kinds fitted on one split and scored on the same test rows."""
-    train, test, origin = training_split(spark, root, SEED)
+    parts, origin = training_parts(spark, root, SEED)
+    train = parts["fit"].unionByName(parts["validation"])
+    test = parts["test"]
     scored = []
     for kind in TR.MODEL_KINDS:
-        validation = None
-        fit_rows = train
         if kind == "mlp":
-            parts = split_train_test(train, ["row_index"], 0.2, SEED).drop("_h", "_copy")
-            validation = parts.filter(F.col("split") == "test").drop("split")
-            fit_rows = parts.filter(F.col("split") == "train").drop("split")
-        art = TR.fit_model(fit_rows, kind, origin, seed=SEED, validation=validation)
+            art = TR.fit_model(parts["fit"], kind, origin, seed=SEED, validation=parts["validation"])
+        else:
+            art = TR.fit_model(train, kind, origin, seed=SEED)
         scored.append(TR.score(test, art, keep=["status"]).withColumn("model", F.lit(kind)))
     allm = scored[0]
     for s in scored[1:]:
@@ -348,6 +359,31 @@ def alert_vs_failure_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monitor_lead_time(spark: SparkSession, root: str, lookback_hours: int = 24) -> DataFrame:
+    """Per valid failure window: the first maintenance flag of the rolling
+    monitor on the window's asset within ``lookback_hours`` before its start
+    (``first_warning_at``), the lead in hours (NULL without a warning), and
+    whether any flag fell inside the window. Windows whose asset has no
+    monitor rows in the reach are reported with NULLs."""
+    flags = rolling_monitor(spark, root).filter(F.col("maintenance_flag") == 1).select("asset_id", "timestamp")
+    fw = valid_intervals(TB.failure_windows(spark, root).dropDuplicates(["window_id"]))
+    reach = fw.select(
+        "window_id", "asset_id", F.col("start_ts").alias("_start"), F.col("end_ts").alias("_end"),
+        (F.col("start_ts") - F.expr(f"INTERVAL {int(lookback_hours)} HOURS")).alias("start_ts"),
+        F.col("end_ts").alias("end_ts"),
+    )
+    hits = interval_join(flags, reach, ["asset_id"], "timestamp")
+    per_window = hits.groupBy("window_id").agg(
+        F.min(F.when(F.col("timestamp") <= F.col("_start"), F.col("timestamp"))).alias("first_warning_at"),
+        F.max((F.col("timestamp") >= F.col("_start")).cast("int")).alias("_inside"),
+    )
+    return fw.select("window_id", "asset_id", "start_ts", "end_ts").join(per_window, "window_id", "left").select(
+        "window_id", "asset_id", "start_ts", "end_ts", "first_warning_at",
+        ((F.unix_micros("start_ts") - F.unix_micros("first_warning_at")) / F.lit(3.6e9)).alias("lead_hours"),
+        F.coalesce(F.col("_inside") == 1, F.lit(False)).alias("flagged_in_window"),
+    )
+
+
 # ---------------------------------------------------------------- stand-in scores for the metrics
 
 def stand_in_scores(spark: SparkSession, root: str) -> DataFrame:
