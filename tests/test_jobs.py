@@ -87,3 +87,35 @@ def test_forecast_monitor_flags_follow_fence(spark, sf01):
     allowed = (ones >= 1) & (ones <= 11)
     assert m.filter((F.col("maintenance_flag") == 1) & ~allowed).count() == 0
     assert m.filter((F.col("maintenance_flag") == 0) & allowed).count() == 0
+
+
+def test_training_set_summary_steps(spark, sf001):
+    rows = {(r.step, r.status): r.rows for r in HI.training_set_summary(spark, sf001).collect()}
+    classes = {r.status: r.rows for r in HI.class_counts(spark, sf001).collect()}
+    assert rows[("labelled", 0)] == classes[0] and rows[("labelled", 1)] == classes[1]
+    assert rows[("balanced", 0)] == rows[("balanced", 1)] == rows[("complete", 1)]
+    for s in (0, 1):
+        assert rows.get(("trimmed", s), 0) <= rows[("balanced", s)] <= rows[("complete", s)] <= rows[("labelled", s)]
+
+
+def test_monitor_lead_time_against_brute_force(spark, sf01):
+    import datetime as dt
+
+    got = {r.window_id: r for r in MO.monitor_lead_time(spark, sf01).collect()}
+    flags = MO.rolling_monitor(spark, sf01).filter("maintenance_flag = 1").select("asset_id", "timestamp").toPandas()
+    fw = TB.failure_windows(spark, sf01).dropDuplicates(["window_id"]).toPandas()
+    fw = fw[fw.end_ts.notna() & (fw.start_ts <= fw.end_ts)]
+    assert set(got) == set(fw.window_id)
+    for w in fw.itertuples():
+        f = flags[flags.asset_id == w.asset_id]["timestamp"]
+        start = w.start_ts.tz_localize(None) if w.start_ts.tzinfo else w.start_ts
+        end = w.end_ts.tz_localize(None) if w.end_ts.tzinfo else w.end_ts
+        before = f[(f >= start - dt.timedelta(hours=24)) & (f <= start)]
+        inside = f[(f >= start) & (f <= end)]
+        r = got[w.window_id]
+        if len(before):
+            assert r.first_warning_at == before.min().to_pydatetime()
+            assert abs(r.lead_hours - (start - before.min()).total_seconds() / 3600) < 1e-9
+        else:
+            assert r.first_warning_at is None and r.lead_hours is None
+        assert r.flagged_in_window == (len(inside) > 0)
