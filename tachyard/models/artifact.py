@@ -38,6 +38,7 @@ class Artifact:
     transform: str  # "none", "clip_low" or "binarize"
     origin_micros: int | None
     info: dict = field(default_factory=dict)
+    path: str | None = None
 
     def meta(self) -> dict:
         return {
@@ -54,6 +55,7 @@ class Artifact:
 
 def save_artifact(spark: SparkSession, art: Artifact, path: str) -> None:
     art.model.write().overwrite().save(f"{path}/model")
+    art.path = path
     text = json.dumps(art.meta(), default=str)
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
@@ -72,4 +74,5 @@ def load_artifact(spark: SparkSession, path: str) -> Artifact:
         transform=meta["transform"],
         origin_micros=meta.get("origin_micros"),
         info=meta.get("info", {}),
+        path=path,
     )

@@ -135,3 +135,16 @@ def score(df: DataFrame, art: Artifact, keep: list[str] | None = None, threshold
     out = art.model.transform(data)
     prob = vector_to_array(F.col("probability"))[1]
     return out.select(*keep, prob.alias("probability")).withColumn("prediction", classify("probability", threshold))
+
+
+def predict_class(df: DataFrame, art: Artifact, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and the 0/1 ``prediction`` only. The probability and
+    raw-score vectors are not built (for boosted trees MLlib then predicts
+    ``margin > 0``, the same class as probability > 0.5), which matters when
+    many copies of each reading are scored."""
+    keep = keep or []
+    data = assemble(df, art.model_features, art.scaler, art.transform, keep=keep)
+    model = art.model.copy()
+    model.setRawPredictionCol("")
+    model.setProbabilityCol("")
+    return model.transform(data).select(*keep, F.col("prediction").cast("int").alias("prediction"))

@@ -219,7 +219,13 @@ def explain(df: DataFrame, trees: list[TreeArrays], features: list[str], key: st
                     "base_value": np.full(len(pdf), base),
                 })
 
-    return df.select(key, *names).mapInPandas(kernel, schema)
+    # One recursion per tree and Arrow batch: spread the rows over the
+    # configured shuffle partitions so every core runs the kernel (hashing
+    # the key keeps this exchange from being merged into an upstream shuffle
+    # on the key that adaptive execution may have coalesced).
+    nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.select(key, *names).repartition(nparts, F.xxhash64(F.col(key)))
+    return spread.mapInPandas(kernel, schema)
 
 
 def top_feature(values, names: list[str]):
