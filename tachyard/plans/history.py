@@ -223,7 +223,7 @@ def failure_window_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 # Each constant states one job's result over the fleet tables registered as
 # views under their table names; times are compared as naive UTC.
 

@@ -419,7 +419,7 @@ def log_loss(spark: SparkSession, root: str) -> DataFrame:
     return MT.log_loss(stand_in_scores(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _STAND_IN_SQL = (
     "WITH lab AS (" + HP.LABELLED_HISTORY_SQL + "), s AS (SELECT status AS label, Oil_temperature AS x "

@@ -109,7 +109,7 @@ def align_live_features(spark: SparkSession, root: str) -> DataFrame:
     return LV.align_live_features(TB.live_feed(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _SIGNALS = list(S.MODEL_SIGNALS)
 

@@ -111,7 +111,7 @@ def full_frame_points(spark: SparkSession, root: str) -> DataFrame:
     return FR.to_points(kept, S.FULL_ANALOG)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT')"
 
