@@ -85,10 +85,12 @@ def undersample(df: DataFrame, label: str, id_cols: list[str], seed: int = 42,
     """Every positive item once plus exactly as many negative items drawn
     uniformly without replacement; too few negatives is an error."""
     items = with_hash(itemize(df), seed, id_cols, "balance")
-    pos = items.filter(F.col(label) == positive)
-    neg = items.filter(F.col(label) != positive)
-    p = pos.count()
-    n_neg = neg.count()
+    is_pos = F.coalesce(F.col(label) == positive, F.lit(False))
+    pos = items.filter(is_pos)
+    neg = items.filter(~is_pos)
+    counts = {r["_pos"]: r["count"] for r in items.groupBy(is_pos.alias("_pos")).count().collect()}
+    p = counts.get(True, 0)
+    n_neg = counts.get(False, 0)
     if n_neg < p:
         raise ValueError(f"cannot balance: {p} positive rows but only {n_neg} negative rows")
     drawn = lowest_n(neg, p, id_cols)
