@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # `yyyy-MM-dd HH:mm:ss` exactly, as the history export writes it.
-_HISTORY_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_HISTORY_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # ISO 8601 with milliseconds and a zone: `Z` or `+HH:MM` / `-HH:MM`.
-_LIVE_TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})$"
+_LIVE_TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})\z"
 # ISO 8601 with an optional fraction and a zone.
-_ISO_ZONED_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_ISO_ZONED_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

@@ -25,9 +25,11 @@ def payload_schema(topic: str):
 
 def parse_payload(value: Column, schema) -> Column:
     """The payload as a struct; NULL when the text is NULL or not a JSON
-    object (a top-level array or scalar is not an object)."""
+    object (an array, a scalar or cut-off text is none). Parsing to a struct
+    alone would give cut-off text a struct of NULLs, parsing to a map gives NULL."""
     text = value.cast("string")
-    return F.when(text.rlike(r"^\s*\{"), F.from_json(text, schema, _JSON_OPTIONS))
+    readable = F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull()
+    return F.when(readable, F.from_json(text, schema, _JSON_OPTIONS))
 
 
 def decode_frames(df: DataFrame, topic: str = S.TOPIC_FULL, keep: tuple = ("msg_id", "asset_id"),
