@@ -85,13 +85,10 @@ def fit_model(train: DataFrame, kind: str, origin_micros: int | None, label: str
         scaler = None
     data = assemble(train, feats, scaler, transform, keep=[F.col(label).cast("double").alias("label")])
     # Iterative estimators scan their input once per iteration: size the
-    # partitions to the data (about ROWS_PER_PARTITION rows each, never more
-    # than the cluster's parallelism) and keep the assembled vectors cached
+    # partitions to the data (about ROWS_PER_PARTITION rows each) and keep the assembled vectors cached
     # for the duration of the fit.
     n = train.count()
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
-    data = data.repartition(parts).persist()
+    data = data.repartition(max(1, -(-n // ROWS_PER_PARTITION))).persist()
     data.count()
     info: dict = {}
     if kind == "logistic":

@@ -1,10 +1,8 @@
 """Interval joins: match timestamped rows to per-key time intervals.
 
-Failure windows are few per asset (they grow with the number of assets, not
-with the readings), so the usual plan broadcasts them. The broadcast is
-guarded by a row-count check; beyond the limit the join falls back to an
-equi-join on (key, day bucket) with the intervals replicated once per day
-they touch, which bounds the rows per join key even for a hot asset.
+The join is an equi-join on (key, day), with the intervals repeated once per
+day they touch, so a busy key is spread over its days. Spark broadcasts the
+intervals where they are small enough.
 """
 
 from __future__ import annotations
@@ -12,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_ROWS = 2_000_000
-
 
 def valid_intervals(windows: DataFrame, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Intervals that can match anything: an end is known and start <= end."""
@@ -40,29 +36,18 @@ def _day(c: Column) -> Column:
 
 
 def interval_join(rows: DataFrame, intervals: DataFrame, keys: list[str], ts: str,
-                  start: str = "start_ts", end: str = "end_ts", how: str = "inner",
-                  broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+                  start: str = "start_ts", end: str = "end_ts", how: str = "inner") -> DataFrame:
     """Join rows to every interval of the same key that contains ``ts``
     (both ends inclusive). ``how`` is ``inner`` or ``left``.
 
     ``intervals`` should carry only the columns needed downstream.
     """
-    n = intervals.count()
-    cond_time = (F.col(f"r.{ts}") >= F.col(f"i.{start}")) & (F.col(f"r.{ts}") <= F.col(f"i.{end}"))
-    if n <= broadcast_limit:
-        cond = cond_time
-        for k in keys:
-            cond = cond & (F.col(f"r.{k}") == F.col(f"i.{k}"))
-        joined = rows.alias("r").join(F.broadcast(intervals.alias("i")), cond, how)
-    else:
-        days = intervals.withColumn(
-            "_day", F.explode(F.sequence(_day(F.col(start)), _day(F.col(end))))
-        )
-        r = rows.withColumn("_day", _day(F.col(ts)))
-        cond = cond_time & (F.col("r._day") == F.col("i._day"))
-        for k in keys:
-            cond = cond & (F.col(f"r.{k}") == F.col(f"i.{k}"))
-        joined = r.alias("r").join(days.alias("i"), cond, how).drop(F.col("r._day")).drop(F.col("i._day"))
+    days = intervals.withColumn("_day", F.explode(F.sequence(_day(F.col(start)), _day(F.col(end)))))
+    cond = ((F.col(f"r.{ts}") >= F.col(f"i.{start}")) & (F.col(f"r.{ts}") <= F.col(f"i.{end}"))
+            & (F.col("r._day") == F.col("i._day")))
+    for k in keys:
+        cond = cond & (F.col(f"r.{k}") == F.col(f"i.{k}"))
+    joined = rows.withColumn("_day", _day(F.col(ts))).alias("r").join(days.alias("i"), cond, how)
     out_cols = [F.col(f"r.{c}") for c in rows.columns] + [
         F.col(f"i.{c}") for c in intervals.columns if c not in keys
     ]
@@ -70,13 +55,12 @@ def interval_join(rows: DataFrame, intervals: DataFrame, keys: list[str], ts: st
 
 
 def label_intervals(rows: DataFrame, windows: DataFrame, keys: list[str], ts: str = "timestamp",
-                    label: str = "status", start: str = "start_ts", end: str = "end_ts",
-                    broadcast_limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+                    label: str = "status", start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """``label`` = 1 when ``ts`` lies in some valid interval of the row's
     key (both ends inclusive), else 0. Overlapping and repeated intervals
     never duplicate rows: they are merged first, so each row matches at most
     one merged interval."""
     merged = merge_overlaps(valid_intervals(windows, start, end), keys, start, end)
     hit = merged.withColumn("_hit", F.lit(1))
-    j = interval_join(rows, hit, keys, ts, start, end, how="left", broadcast_limit=broadcast_limit)
+    j = interval_join(rows, hit, keys, ts, start, end, how="left")
     return j.withColumn(label, F.coalesce(F.col("_hit"), F.lit(0)).cast("int")).drop("_hit", start, end)

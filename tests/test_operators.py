@@ -126,8 +126,12 @@ def test_interval_labels(spark):
         (4, 1, _utc(2020, 5, 2, 12, 0)), (5, 1, _utc(2020, 6, 2, 0, 0)), (6, 1, _utc(2020, 7, 1, 12, 0)),
         (7, 2, _utc(2020, 4, 18, 12, 0)),
     ], "row_index long, asset_id long, timestamp timestamp")
-    for limit in (2_000_000, 0):
-        out = label_intervals(rows, windows, ["asset_id"], broadcast_limit=limit).collect()
+    for limit in ("10MB", "-1"):  # with and without a broadcast of the windows
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            out = label_intervals(rows, windows, ["asset_id"]).collect()
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         assert len(out) == 7
         assert {r.row_index: r.status for r in out} == {1: 1, 2: 1, 3: 0, 4: 1, 5: 0, 6: 0, 7: 0}
 
