@@ -18,6 +18,7 @@ from tachyard.operators.intervals import interval_join, valid_intervals
 from tachyard.operators.materialize import materialize
 from tachyard.operators.sampling import split_train_test, undersample
 from tachyard.operators.trimming import trim_outliers
+from tachyard.session import scratch_path
 from tachyard.sources import tables as TB
 from tachyard.sources.history import write_history_csv, write_matrix
 
@@ -36,8 +37,11 @@ def labelled_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_history(spark: SparkSession, root: str) -> DataFrame:
-    """Typed history without the export index."""
-    return history_rows(spark, root).drop("row_index")
+    """Typed history without the export index, written to the work folder
+    beside the rows whose time does not parse."""
+    base = scratch_path(spark, "history")
+    ingest_history_job(spark, root, f"{base}/typed", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/typed")
 
 
 def ingest_history_job(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> dict:
@@ -137,9 +141,11 @@ def clean_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_clean_history(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned history as (row_index, asset_id, values[16])."""
-    c = clean_history(spark, root)
-    return c.select("row_index", "asset_id", F.array(*[F.col(x) for x in S.MODEL_SIGNALS], F.col("status").cast("double")).alias("values"))
+    """Export the cleaned history to the work folder as CSV and as a matrix,
+    and return the matrix: (row_index, asset_id, values[16])."""
+    base = scratch_path(spark, "exports", "clean-history")
+    write_clean_history(spark, root, f"{base}/csv", f"{base}/matrix")
+    return spark.read.parquet(f"{base}/matrix")
 
 
 def write_clean_history(spark: SparkSession, root: str, csv_path: str, matrix_path: str) -> None:
@@ -188,9 +194,14 @@ def training_set_summary(spark: SparkSession, root: str, seed: int = SEED) -> Da
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """The whole preparation job as one table: row identity, the 16 model
-    features and the label."""
-    return training_table(spark, root)[0]
+    """The whole preparation job: write the training table (row identity, the
+    16 model features and the label) and its matrix to the work folder, and
+    return the table."""
+    base = scratch_path(spark, "exports", "training-set")
+    training_table(spark, root)[0].write.parquet(f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
+    write_matrix(table, [*S.MODEL_FEATURES, "status"], f"{base}/matrix", keep=["row_index", "asset_id"])
+    return table
 
 
 def failure_window_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +254,7 @@ LABELLED_HISTORY_SQL = r"""
     FROM h WHERE h.ts IS NOT NULL
 """
 
-_SIGNALS = ["TP2", "TP3", "H1", "DV_pressure", "Reservoirs", "Oil_temperature", "Motor_current", "COMP",
-            "DV_eletric", "Towers", "MPG", "LPS", "Pressure_switch", "Oil_level", "Caudal_impulses"]
+_SIGNALS = S.MODEL_SIGNALS
 
 LABEL_HISTORY_SQL = (
     "SELECT row_index, asset_id, ts AS \"timestamp\", status FROM (" + LABELLED_HISTORY_SQL + ")"

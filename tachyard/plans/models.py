@@ -50,8 +50,11 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
     for t in tables:
         p = jvm.org.apache.hadoop.fs.Path(TB.table_path(root, t))
         fs = p.getFileSystem(conf)
-        for st in fs.globStatus(p) or []:
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for found in fs.globStatus(p) or []:
+            files = fs.listFiles(found.getPath(), True)  # a folder's own time does not show changed files
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
@@ -223,14 +226,14 @@ def score_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
-    """Save the boosted-tree artifact again, reload it in a new session and
-    score the test rows with both.
+    """Fit the boosted trees, save them, reload them in a new session and
+    score the test rows with the fitted and the reloaded artifact.
 
     The test rows get a fixed row key first (written to the work folder),
     so repeated rows pair up one to one.
     """
-    _, test, _ = training_split(spark, root, SEED)
-    art = monitor_artifact(spark, root)
+    train, test, origin = training_split(spark, root, SEED)
+    art = TR.fit_model(train, MONITOR_MODEL, origin, seed=SEED)
     path = scratch_path(spark, "artifacts", "round-trip")
     save_artifact(spark, art, path)
     reloaded = load_artifact(spark.newSession(), path)
@@ -260,6 +263,13 @@ def live_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_live_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Score the live feed; the rows that cannot be scored are written to the
+    work folder with the reason."""
+    live_quarantine(spark, root).write.parquet(scratch_path(spark, "quarantine", "live-feed"))
+    return scored_live(spark, root)
+
+
+def scored_live(spark: SparkSession, root: str) -> DataFrame:
     art = monitor_artifact(spark, root)
     rows = scorable_live(spark, root, art.origin_micros)
     scored = TR.score(rows, art, keep=["event_id", "asset_id", "event_time"])
@@ -267,7 +277,7 @@ def score_live_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_monitor(spark: SparkSession, root: str) -> DataFrame:
-    s = score_live_feed(spark, root)
+    s = scored_live(spark, root)
     r = W.trailing_rate(s, "anomaly", ["asset_id"], "event_time", "event_id")
     t = W.expanding_threshold(r, "anomaly_rate", ["asset_id"], "event_time", "event_id")
     return t.select(
@@ -301,7 +311,7 @@ def _model_ready(df: DataFrame, art: Artifact, key: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, root: str) -> DataFrame:
     art = monitor_artifact(spark, root)
     rows = scorable_live(spark, root, art.origin_micros).dropDuplicates(["event_id"])
-    trees = read_trees(spark, artifact_path(spark, root, MONITOR_MODEL) + "/model")
+    trees = read_trees(spark, f"{art.path}/model")
     return explain(_model_ready(rows, art, "event_id"), trees, art.model_features, "event_id", long=True)
 
 
@@ -310,7 +320,7 @@ def explained_monitor(spark: SparkSession, root: str) -> DataFrame:
     rows = scorable_live(spark, root, art.origin_micros)
     current = TR.score(rows, art, keep=["event_id", "asset_id", "event_time"])
     fc = forecast(rows.select("event_id", *art.features), art, "event_id")
-    trees = read_trees(spark, artifact_path(spark, root, MONITOR_MODEL) + "/model")
+    trees = read_trees(spark, f"{art.path}/model")
     top = explain(_model_ready(rows.dropDuplicates(["event_id"]), art, "event_id"), trees, art.model_features,
                   "event_id", long=False).select("event_id", "responsible_feature")
     recent = W.recent_threshold(current.select("event_id", "asset_id", "event_time", "prediction"), "prediction",

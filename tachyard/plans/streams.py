@@ -1,8 +1,10 @@
 """Streaming jobs run over the fleet tables as file streams.
 
 Each job starts its queries with an ``availableNow`` trigger against a
-fresh folder under the work folder (checkpoints, sink folders and result
-tables), waits for them, and returns the result table. Stateful jobs are
+folder (checkpoints, sink folders and result tables), waits for them, and
+returns the result table. The jobs without state take that ``folder`` from the
+caller: started again with the same one, they go on where they ended. By
+default it is a fresh one under the work folder. Stateful jobs are
 run twice from the same checkpoint: once over the table, then again after
 an end-of-input control row is added to their control folder, which moves
 the watermark past every buffered row. The second run is a genuine restart
@@ -13,10 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tachyard import schemas as S
 from tachyard.functions.scalar import maintenance_flag
@@ -24,6 +29,7 @@ from tachyard.models import training as TR
 from tachyard.models.forecast import forecast
 from tachyard.models.treeshap import explain, read_trees
 from tachyard.operators import live as LV
+from tachyard.operators.frames import to_points
 from tachyard.plans import models as MP
 from tachyard.session import scratch_path
 from tachyard.sources import tables as TB
@@ -41,24 +47,37 @@ from tachyard.streaming.stateful import monitor_stream, snapshot_stream as snaps
 END_OF_INPUT = dt.datetime(2200, 1, 1)
 
 
-def _await(q) -> list:
+def _await(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return list(q.recentProgress)
 
 
-def dropped_late_rows(progress: list) -> int:
-    """Rows dropped by the watermark, summed over a query's progress."""
-    total = 0
-    for p in progress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that the watermark dropped in every micro-batch of a
+    query, however many there are; a query itself keeps only its last reports."""
 
+    def __init__(self):
+        self.dropped: Counter = Counter()
+        self.ended: defaultdict = defaultdict(threading.Event)
 
-def _progress(q) -> list:
-    return [json.loads(p.json) if hasattr(p, "json") else p for p in q.recentProgress]
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.runId)] += sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def of(self, query) -> int:
+        """The count of an ended query, once its last report has come in."""
+        if not self.ended[str(query.runId)].wait(120):
+            raise TimeoutError("no end of the streaming query was reported")
+        return self.dropped[str(query.runId)]
 
 
 def _write_metrics(spark: SparkSession, base: str, metrics: dict) -> None:
@@ -69,8 +88,8 @@ def _write_metrics(spark: SparkSession, base: str, metrics: dict) -> None:
 
 # ---------------------------------------------------------------- cleaning and relays
 
-def _run_clean(spark: SparkSession, root: str, topic: str, fill_time: bool) -> str:
-    base = scratch_path(spark, "streams", f"clean-{topic}")
+def _run_clean(spark: SparkSession, root: str, topic: str, fill_time: bool, folder: str | None = None) -> str:
+    base = folder or scratch_path(spark, "streams", f"clean-{topic}")
     ranges = TB.preset_ranges(TB.sensor_catalog(spark, root),
                               S.PRESET_FULL if topic == S.TOPIC_FULL else S.PRESET_COMPACT)
     src = read_table_stream(spark, root, "frame_messages", S.frame_message_schema())
@@ -87,13 +106,13 @@ def _rows(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
     return spark.read.parquet(f"{base}/rows").select(*cols)
 
 
-def clean_full_frames(spark: SparkSession, root: str) -> DataFrame:
-    base = _run_clean(spark, root, S.TOPIC_FULL, fill_time=True)
+def clean_full_frames(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    base = _run_clean(spark, root, S.TOPIC_FULL, fill_time=True, folder=folder)
     return _rows(spark, base, ["msg_id", "asset_id", "timestamp", *S.FULL_SENSORS])
 
 
-def clean_compact_frames(spark: SparkSession, root: str) -> DataFrame:
-    base = _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False)
+def clean_compact_frames(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    base = _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False, folder=folder)
     return _rows(spark, base, ["msg_id", "asset_id", "timestamp", *S.COMPACT_ANALOG])
 
 
@@ -104,16 +123,16 @@ def _relay(spark: SparkSession, base: str, topic: str) -> DataFrame:
     return spark.read.parquet(f"{base}/remote").select(F.col("source_id").alias("msg_id"), "value")
 
 
-def relay_cleaned_frames(spark: SparkSession, root: str) -> DataFrame:
-    return _relay(spark, _run_clean(spark, root, S.TOPIC_FULL, fill_time=True), S.TOPIC_CLEANED_FULL)
+def relay_cleaned_frames(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _relay(spark, _run_clean(spark, root, S.TOPIC_FULL, fill_time=True, folder=folder), S.TOPIC_CLEANED_FULL)
 
 
-def relay_compact_frames(spark: SparkSession, root: str) -> DataFrame:
-    return _relay(spark, _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False), S.TOPIC_CLEANED_COMPACT)
+def relay_compact_frames(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _relay(spark, _run_clean(spark, root, S.TOPIC_COMPACT, fill_time=False, folder=folder), S.TOPIC_CLEANED_COMPACT)
 
 
-def point_store_upsert(spark: SparkSession, root: str) -> DataFrame:
-    base = _run_clean(spark, root, S.TOPIC_FULL, fill_time=True)
+def point_store_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    base = _run_clean(spark, root, S.TOPIC_FULL, fill_time=True, folder=folder)
     return PointTable(f"{base}/points").contents(spark, S.FULL_ANALOG).select(
         "asset_id", "time", *S.FULL_ANALOG
     )
@@ -144,22 +163,25 @@ def _run_stateful(spark: SparkSession, base: str, result: DataFrame, control_pat
         return (w.option("checkpointLocation", f"{base}/checkpoint").outputMode("append")
                 .trigger(availableNow=True).start())
 
-    q1 = start()
-    _await(q1)
-    p1 = _progress(q1)
-    _end_input(spark, control_path, control_schema, time_col)
-    q2 = start()
-    _await(q2)
-    p2 = _progress(q2)
-    metrics = {"late_rows_dropped": dropped_late_rows(p1 + p2)}
+    late = LateRows()
+    spark.streams.addListener(late)
+    try:
+        q1 = start()
+        _await(q1)
+        _end_input(spark, control_path, control_schema, time_col)
+        q2 = start()
+        _await(q2)
+        metrics = {"late_rows_dropped": late.of(q1) + late.of(q2)}
+    finally:
+        spark.streams.removeListener(late)
     _write_metrics(spark, base, metrics)
     return metrics
 
 
 # ---------------------------------------------------------------- snapshots
 
-def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "streams", "snapshots")
+def _snapshots(spark: SparkSession, root: str, base: str, per_batch=None) -> list[str]:
+    """Align the channels as a stream; returns the sensors in order."""
     sensors = [s for s, _ in TB.preset_sensors(TB.sensor_catalog(spark, root), S.PRESET_FULL)]
     schema = T.StructType(list(S.channel_reading_schema().fields) + [T.StructField("_control", T.BooleanType())])
     data = read_table_stream(spark, root, "channel_readings", S.channel_reading_schema()).withColumn(
@@ -167,10 +189,39 @@ def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     )
     control = _control_stream(spark, f"{base}/control", schema)
     result = snapshot_state(data.unionByName(control), sensors, lateness="2 hours")
-    _run_stateful(spark, base, result, f"{base}/control", schema, "ts")
+    _run_stateful(spark, base, result, f"{base}/control", schema, "ts", per_batch)
+    return sensors
+
+
+def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "streams", "snapshots")
+    sensors = _snapshots(spark, root, base)
     return spark.read.parquet(f"{base}/rows").select("asset_id", "tick", *sensors)
 
 
+def publish_channel_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every one-second snapshot of the channels as one message to the
+    bus topic of full snapshots, and store its analog values as a point."""
+    base = scratch_path(spark, "streams", "publish-snapshots")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seconds = F.unix_seconds("tick")
+        values = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in S.FULL_ANALOG]
+        switches = [F.col(c).cast("boolean").alias(c) for c in S.FULL_DIGITAL]
+        b = batch.withColumn("seconds", seconds).withColumn("value", F.to_json(
+            F.struct(seconds.alias("timestamp"), *values, *switches), {"ignoreNullFields": "false"})).persist()
+        try:
+            b.select("asset_id", "tick", "value").write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
+            write_topic_batch(topic_records(b, S.TOPIC_FULL, source_id=None), batch_id, path=f"{base}/topic")
+            PointTable(f"{base}/points").write_batch(
+                to_points(b, S.FULL_ANALOG, ts="tick", key=("seconds",)), batch_id, order="seconds")
+        finally:
+            b.unpersist()
+
+    _snapshots(spark, root, base, publish)
+    return spark.read.parquet(f"{base}/rows").select(F.lit(S.TOPIC_FULL).alias("topic"), "asset_id", "tick", "value")
+
+
 # ---------------------------------------------------------------- scoring and monitors
 
 SCORED_SCHEMA = T.StructType([
@@ -194,7 +245,7 @@ def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool
     (with the noise forecast and its fence, and the top feature, when asked)
     for the monitor stage. Returns the folder of scored rows."""
     art = MP.monitor_artifact(spark, root)
-    trees = read_trees(spark, MP.artifact_path(spark, root, MP.MONITOR_MODEL) + "/model") if with_top else None
+    trees = read_trees(spark, f"{art.path}/model") if with_top else None
     live = read_table_stream(spark, root, "live_feed", S.live_feed_schema())
     aligned = LV.align_live_features(live)
     reason = F.when(F.col("event_time").isNull(), F.lit("bad_time")).otherwise(F.lit("incomplete"))
@@ -217,7 +268,8 @@ def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool
                 fc = forecast(ok.select("event_id", *art.features), art, "event_id").select(
                     "event_id", "future_anomaly_rate", F.col("dynamic_threshold").alias("forecast_threshold")
                 )
-                s = s.join(fc, "event_id")
+                s = s.join(fc, "event_id").withColumn(
+                    "maintenance_flag", maintenance_flag("future_anomaly_rate", "forecast_threshold"))
             if with_top:
                 ready = ok.dropDuplicates(["event_id"]).select(
                     "event_id", *TR.prepared_columns(art.model_features, art.scaler, art.transform)
@@ -239,23 +291,21 @@ def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool
     return scored_path
 
 
-def score_live_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "streams", "score-live")
+def score_live_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    base = folder or scratch_path(spark, "streams", "score-live")
     path = _score_stage(spark, root, base)
     return spark.read.parquet(path).select("event_id", "asset_id", "event_time", "probability", "anomaly")
 
 
-def forecast_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
+def forecast_monitor_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The noise-sensitivity monitor on the live feed as a stream: no state
     between readings, so each micro-batch is scored, expanded and compared
     on its own; results are published to the future-anomaly topic."""
-    base = scratch_path(spark, "streams", "forecast-monitor")
+    base = folder or scratch_path(spark, "streams", "forecast-monitor")
     path = _score_stage(spark, root, base, with_forecast=True, topic=S.TOPIC_FUTURE_ANOMALY)
     return spark.read.parquet(path).select(
         "event_id", "asset_id", F.col("event_time").alias("timestamp"), F.col("anomaly").alias("current_anomaly"),
-        "future_anomaly_rate",
-        maintenance_flag("future_anomaly_rate", "forecast_threshold").alias("maintenance_flag"),
-        F.col("forecast_threshold").alias("dynamic_threshold"),
+        "future_anomaly_rate", "maintenance_flag", F.col("forecast_threshold").alias("dynamic_threshold"),
     )
 
 

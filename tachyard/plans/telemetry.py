@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tachyard import schemas as S
 from tachyard.functions.timeparse import to_epoch_nanos, to_iso_utc
 from tachyard.operators import frames as FR
+from tachyard.session import scratch_path
 from tachyard.sources import tables as TB
 
 
@@ -62,9 +63,11 @@ def out_of_range_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot be prepared, with the reason."""
-    _, bad = FR.split_quarantine(TB.frame_messages(spark, root))
-    return bad.select("msg_id", "asset_id", "topic", "reason")
+    """Set aside the records that cannot be prepared, with the reason, and
+    pass the others on; both are written to the work folder."""
+    base = scratch_path(spark, "quarantine", "frame-messages")
+    quarantine_job(spark, root, f"{base}/passed", f"{base}/rejected")
+    return spark.read.parquet(f"{base}/rejected").select("msg_id", "asset_id", "topic", "reason")
 
 
 def quarantine_job(spark: SparkSession, root: str, passed_path: str, rejected_path: str) -> dict:
