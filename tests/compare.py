@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["compressor_history", "failure_windows", "live_feed", "frame_messages", "channel_readings",
-          "sensor_catalog"]
+          "sensor_catalog", "stream_progress"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
