@@ -163,6 +163,8 @@ def read_token_index(segments: DataFrame) -> DataFrame:
     starts = (sizes.withColumn("inner_start", F.sum("n").over(within) - F.col("n")).join(before_part, "part")
               .select("part", "segment", (F.col("part_start") + F.col("inner_start")).alias("first")))
 
+    index = "part int, segment int, doc_id long, inner long, n_tokens long, ids_crc32 long"
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -170,12 +172,13 @@ def read_token_index(segments: DataFrame) -> DataFrame:
                 raw = decode_ids(batch.column("payload")[row].as_buffer()).tobytes()
                 ends = np.cumsum(lengths)
                 sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_ids")[row].values, pa.array(ends - lengths + batch.column("first")[row].as_py()),
-                    pa.array(lengths), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                place = [pa.array([batch.column(c)[row].as_py()] * len(lengths), pa.int32()) for c in ("part", "segment")]
+                yield pa.RecordBatch.from_arrays(
+                    [*place, batch.column("doc_ids")[row].values, pa.array(ends - lengths), pa.array(lengths),
+                     pa.array(sums, pa.int64())], [c.split()[0] for c in index.split(", ")])
 
-    return segments.join(starts, ["part", "segment"]).mapInArrow(
-        describe, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return segments.mapInArrow(describe, index).join(starts, ["part", "segment"]).select(
+        "doc_id", (F.col("first") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

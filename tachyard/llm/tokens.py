@@ -13,8 +13,9 @@ import os
 
 import numpy as np
 
-#: Entries of each cache; a full cache is emptied, which bounds its memory.
-CACHED_WORDS = 400_000
+#: Entries of the caches; a full cache is emptied, which bounds its memory.
+#: Stems are words without marks and capitals, and cost the most to encode.
+CACHED_WORDS, CACHED_STEMS = 400_000, 1_000_000
 #: Marks that form a token group of their own after a letter or digit. Those
 #: that contractions or special tokens can hold are left out.
 _TRAILING = "!\"#$%&()*+,-./:;?@[\\]^_`{}~"
@@ -72,7 +73,7 @@ class TextEncoder:
                 stem = stem.lower()
             split[w] = stem, tail
         new = {x for pair in split.values() for x in pair if x} - self.stems.keys()
-        if len(self.stems) + len(new) > CACHED_WORDS:
+        if len(self.stems) + len(new) > CACHED_STEMS:
             self.stems = {}
             new = {x for pair in split.values() for x in pair if x}
         self._learn_stems([x for x in new if x.isalpha()])
