@@ -4,7 +4,7 @@ Every byte inside a ``length``-byte string that also starts in a document with
 a smaller ``doc_id`` is removed; the first document with a passage keeps it.
 
 Strings of that length are compared in small suffix arrays, one per bucket. A
-string goes to the bucket of the smallest hash among its 12-byte substrings,
+string goes to the bucket of the smallest hash among its 8-byte substrings,
 so equal strings always meet, and runs of neighbouring strings share a bucket
 and travel as one piece of text. In suffix order, strings with a common prefix
 are neighbours: the longest previous factor of a suffix reaches ``length`` if
@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from tachyard.llm.shingles import mix, text_slices
 from tachyard.llm.tables import read
 
-GRAM = 12
+GRAM = 8
 #: Text for one bucket, about a quarter of what its runs amount to.
 BUCKET_TEXT = 3 << 20
 SLICE = 6 << 20
+#: Compression of what moves; a higher level costs time and saves shuffled bytes.
+LEVEL = 6
 #: Documents sampled to find crowded substrings, and their least share of these.
 SAMPLE_DOCS, CROWDED = 5000, 0.01
 
@@ -47,7 +49,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     """For every string start: whether the string lies in one text, its smallest
     substring hash, and the hashes of the substrings themselves."""
     grams = _CODES[data]
-    for step in (1, 2, 4, 4):  # to 2, 4, 8 and 12 bytes, the last from overlapping halves
+    for step in (1, 2, 4):  # to 2, 4 and 8 bytes
         grams = grams[:-step] * np.uint32(pow(0x85EBCA6B, step, 2**32)) + grams[step:]
     grams = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
     grams ^= grams >> np.uint32(13)
@@ -63,7 +65,8 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _pack(x: np.ndarray, kind: str) -> bytes:
-    return pa.compress(np.ascontiguousarray(x, kind).tobytes(), codec="zstd", asbytes=True) if len(x) else b""
+    codec = pa.Codec("zstd", compression_level=LEVEL)
+    return codec.compress(np.ascontiguousarray(x, kind).tobytes(), asbytes=True) if len(x) else b""
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -117,18 +120,25 @@ def _deal(length: int, buckets: int, crowded: np.ndarray):
                                  + grams[starts[whole] + length - GRAM] + (grams[starts[whole] + GRAM].astype(np.uint64)
                                                                            << np.uint64(16)))
                 bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
-                known = _settled(data, starts, sizes, docs, grams, length)
+                known = np.flatnonzero(_settled(data, starts, sizes, docs, grams, length))
+                # Neighbouring runs that are settled make one range, and all go along with the first bucket.
+                heads = np.ones(len(known), bool)
+                heads[1:] = starts[known][1:] != (starts + sizes)[known][:-1]
+                heads = np.flatnonzero(heads)
+                done = known[heads]
+                lengths = np.add.reduceat(sizes[known], heads) if len(heads) else sizes[:0]
                 order = np.argsort(bucket, kind="stable")
+                order = order[~np.isin(order, known)]
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(cuts)).tolist():
+                for b in np.flatnonzero(np.diff(cuts)).tolist() or [0]:
                     rows = order[cuts[b]:cuts[b + 1]]
-                    done, rows = rows[known[rows]], rows[~known[rows]]
                     content = _gather(data, starts[rows], sizes[rows] + length - 1)
                     yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *(pa.array([x], pa.binary()) for x in (
                         _pack(np.diff(docs[rows], prepend=0), "<i8"), _pack(inner[rows], "<u4"), _pack(sizes[rows], "<u4"),
                         _pack(content, "u1"),
                         _pack(np.diff(docs[done], prepend=0), "<i8"), _pack(inner[done], "<u4"),
-                        _pack(sizes[done], "<u4")))], [c.split()[0] for c in PIECES.split(", ")])
+                        _pack(lengths, "<u4")))], [c.split()[0] for c in PIECES.split(", ")])
+                    done, lengths = done[:0], lengths[:0]
     return deal
 
 
