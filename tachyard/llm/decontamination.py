@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tachyard.llm.tables import read
+from tachyard.llm.tables import read, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -64,7 +64,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).filter("size(words) > 0").distinct()
              .withColumn("shingle", F.least(F.lit(SHINGLE), F.size("words")))
              .select("item_id", "shingle", F.size("words").alias("n_words"), _hashes("words", "shingle").alias("item")))
-    items = items.withColumn("fingerprint", _simhash("item"))
+    # Fingerprints are written once; else each of their blocks would compute them anew.
+    items = stored(items.withColumn("fingerprint", _simhash("item")), "benchmark-items")
     parts = items.select("item_id", "shingle", F.size("item").alias("m"), F.posexplode("item").alias("at", "hash"))
     sizes = {r["shingle"]: r["n"] for r in parts.groupBy("shingle").agg(F.count("*").alias("n")).collect()}
     if sum(sizes.values()) <= BROADCAST_SHINGLES:
@@ -94,7 +95,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    "transform(starts, s -> greatest(0, least(s, size(words) - n_words)))"))).alias("first_word"))
                .select("doc_id", "item_id", "first_word",
                        F.expr("slice(hashes, first_word + 1, n_words - shingle + 1)").alias("run")))
-    windows = windows.withColumn("run_print", _simhash("run"))
+    windows = stored(windows.withColumn("run_print", _simhash("run")), "benchmark-runs")
     by_block = windows.select("*", F.explode(_blocks("run_print")).alias("b")).select("*", "b.*").drop("b")
     items_by_block = (items.select("item_id", "item", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
                       .select("item_id", "item", "fingerprint", "b.*"))
