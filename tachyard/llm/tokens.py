@@ -15,7 +15,7 @@ import numpy as np
 
 #: Entries of the caches; a full cache is emptied, which bounds its memory.
 #: Stems are words without marks and capitals, and cost the most to encode.
-CACHED_WORDS, CACHED_STEMS = 400_000, 1_000_000
+CACHED_WORDS, CACHED_STEMS = 250_000, 400_000
 #: Marks that form a token group of their own after a letter or digit. Those
 #: that contractions or special tokens can hold are left out.
 _TRAILING = "!\"#$%&()*+,-./:;?@[\\]^_`{}~"
