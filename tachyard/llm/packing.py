@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for first, texts in text_groups(batch.column("text").to_pylist()):
+            for first, texts in text_groups(batch.column("text")):
                 rows = []
                 for k, encoded in enumerate(encoder(tokenizer).encode(texts)):
                     raw = encoded + end

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer text forms a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SEED = np.random.default_rng(20240229)
 _BYTE_CODE = _SEED.integers(1, 2**63, 256, dtype=np.uint64)

@@ -136,7 +136,7 @@ def write_token_segments(docs: DataFrame, tokenizer: str, end_id: int = 1) -> Da
         held = 0
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for first, texts in text_groups(batch.column("text").to_pylist()):
+            for first, texts in text_groups(batch.column("text")):
                 for k, encoded in enumerate(encoder(tokenizer).encode(texts)):
                     ids.append(encoded + end)
                     doc_ids.append(keys[first + k])

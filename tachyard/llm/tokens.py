@@ -12,6 +12,8 @@ import json
 import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Entries of the caches; a full cache is emptied, which bounds its memory.
 #: Stems are words without marks and capitals, and cost the most to encode.
@@ -110,19 +112,18 @@ def encoder(path: str) -> TextEncoder:
     return _ENCODERS[path]
 
 
-def text_groups(texts: list, most: int = 4 << 20):
-    """Cut a list of texts into slices of about ``most`` characters; null counts as empty.
+def text_groups(column: pa.Array, most: int = 1 << 20):
+    """Cut a string column into lists of about ``most`` bytes of text; null counts as empty.
 
-    Yields the place of the first text and the slice."""
-    start, size, part = 0, 0, []
-    for i, text in enumerate(texts):
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= most:
-            yield start, part
-            start, size, part = i + 1, 0, []
-    if part:
-        yield start, part
+    Yields the place of the first text and the list. Only one list exists at a
+    time, which keeps the workers small."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield start, [text or "" for text in column.slice(start, end - start).to_pylist()]
+        start = end
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
