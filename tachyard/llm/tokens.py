@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Entries of the caches; a full cache is emptied, which bounds its memory.
-#: Stems are words without marks and capitals, and cost the most to encode.
-CACHED_WORDS, CACHED_STEMS = 250_000, 400_000
-#: Marks that form a token group of their own after a letter or digit. Those
-#: that contractions or special tokens can hold are left out.
-_TRAILING = "!\"#$%&()*+,-./:;?@[\\]^_`{}~"
+#: Entries of the cache. A full one keeps the older half, which has the frequent words.
+CACHED_WORDS = 500_000
+#: Marks that end a word are a token group of their own after a letter or digit.
+#: Those that contractions or special tokens can hold are left out.
+_TRAILING = re.compile(r"""([!"#$%&()*+,\-./:;?@[\\\]^_`{}~](?<=[^\W_].)[!"#$%&()*+,\-./:;?@[\\\]^_`{}~]*)(?!\S)""")
 #: Python splits words at these, the tokenizers do not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _CHUNK = 64
@@ -41,61 +42,42 @@ class TextEncoder:
             self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_stems(self, stems: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode words of letters only, many in one text, and cut the ids at word ends."""
-        for at in range(0, len(stems), _CHUNK * 256):
-            part = stems[at:at + _CHUNK * 256]
+        letters = [w for w in words if w.isalpha()]
+        other = [w for w in words if not w.isalpha()]
+        for at in range(0, len(letters), _CHUNK * 256):
+            part = letters[at:at + _CHUNK * 256]
             chunks = [part[k:k + _CHUNK] for k in range(0, len(part), _CHUNK)]
             encoded = self.tokenizer.encode_batch_fast([" ".join(c) for c in chunks], add_special_tokens=False)
             for chunk, e in zip(chunks, encoded):
                 ids = np.array(e.ids, "<u4")
-                cuts = np.flatnonzero(self.ends[ids]) + 1
+                cuts = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
                 if len(cuts) == len(chunk):
-                    raw, last = ids.tobytes(), 0
-                    for word, cut in zip(chunk, (cuts * 4).tolist()):
-                        self.stems[word] = raw[last:cut]
-                        last = cut
+                    raw = ids.tobytes()
+                    self.words.update(zip(chunk, map(raw.__getitem__, map(slice, [0, *cuts], cuts))))
                 else:
-                    self.stems.update(zip(chunk, self._direct(chunk)))
-
-    def _learn(self, words: set[str]) -> None:
-        split = {}
-        for w in words:
-            stem = w.rstrip(_TRAILING)
-            if stem and stem != w and not stem[-1].isalnum():
-                stem = w
-            tail = w[len(stem):]
-            if stem.isascii() and stem.isalpha():
-                stem = stem.lower()
-            split[w] = stem, tail
-        new = {x for pair in split.values() for x in pair if x} - self.stems.keys()
-        if len(self.stems) + len(new) > CACHED_STEMS:
-            self.stems = {}
-            new = {x for pair in split.values() for x in pair if x}
-        self._learn_stems([x for x in new if x.isalpha()])
-        other = [x for x in new if not x.isalpha()]
-        self.stems.update(zip(other, self._direct(other)))
-        stems = self.stems
-        self.words.update((w, (stems[a] if a else b"") + (stems[b] if b else b"")) for w, (a, b) in split.items())
+                    other += chunk
+        self.words.update(zip(other, self._direct(other)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Memory grows with the given texts, so callers
         pass slices of a few MB."""
         if not self.by_word:
             return self._direct(texts)
-        split = [None if any(s in t for s in _SEPARATORS) else t.split() for t in texts]
+        split = [None if any(s in t for s in _SEPARATORS) else _TRAILING.sub(r" \1", t).split() for t in texts]
         used = set()
         for words in split:
             used.update(words or ())
         new = used - self.words.keys()
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words, new = {}, used
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+            new = used - self.words.keys()
         self._learn(new)
         known = self.words.__getitem__
         return [self._direct([t])[0] if words is None else b"".join(map(known, words))
