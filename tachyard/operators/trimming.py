@@ -3,12 +3,12 @@
 Each pass visits the columns in order; at each visit the quartiles of the
 rows still kept decide a strict ``ll < x < ul`` filter, applied only when
 the column has an outlier and ``q1 != q3``. Column order changes the
-result, so the visits are dependent aggregations driven from the driver:
-one aggregation per visit (exact quartiles plus min and max, which tell
-whether anything lies beyond a fence). The input is written once to the
-work folder and every visit re-reads it under the accumulated conjunction
-of range predicates, so the plan stays flat and the predicates reach the
-Parquet scan. A pass that removes nothing ends the loop early: later passes
+result, so a visit must see the rows that the visits before it kept. One
+aggregation (exact quartiles plus min and max, which tell whether anything
+lies beyond a fence) serves all columns still ahead in the pass, until one
+of them removes rows. The input is written once to the work folder and every
+aggregation re-reads it under the accumulated conjunction of range
+predicates, so the plan stays flat and the predicates reach the Parquet scan. A pass that removes nothing ends the loop early: later passes
 would see the same rows and decide the same.
 """
 
@@ -39,17 +39,19 @@ def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int =
                   approx: bool = False, write_input: bool = True) -> tuple[DataFrame, list[dict]]:
     """Return (kept rows, log of the filters applied).
 
-    Each visit costs one aggregation of one column: the exact quartile
-    state (a counter per distinct value) dominates the cost, so statistics
-    are not computed ahead for columns whose rows may still change.
+    The number of aggregations is at most the number of filters applied plus
+    the number of passes.
     """
     base = materialize(df, "trim-input") if write_input else df
     keep: Column = F.lit(True)
     log: list[dict] = []
+    stats: dict = {}
     for p in range(passes):
         changed = False
-        for c in cols:
-            q, lo, hi = _column_stats(base, keep, [c], approx)[c]
+        for i, c in enumerate(cols):
+            if c not in stats:
+                stats |= _column_stats(base, keep, cols[i:], approx)
+            q, lo, hi = stats[c]
             if q is None:
                 continue
             q1, q3 = float(q[0]), float(q[1])
@@ -59,6 +61,7 @@ def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int =
                 x = F.col(c)
                 keep = keep & (x > F.lit(ll)) & (x < F.lit(ul))
                 changed = True
+                stats = {}
                 log.append({"pass": p, "col": c, "q1": q1, "q3": q3, "ll": ll, "ul": ul})
         if not changed:
             break
