@@ -74,10 +74,10 @@ class TextEncoder:
         used = set()
         for words in split:
             used.update(words or ())
-        new = used - self.words.keys()
+        new = used.difference(self.words)  # looks up the used words; "-" with the keys would walk the whole cache
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
-            new = used - self.words.keys()
+            new = used.difference(self.words)
         self._learn(new)
         known = self.words.__getitem__
         return [self._direct([t])[0] if words is None else b"".join(map(known, words))
