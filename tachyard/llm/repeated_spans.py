@@ -13,7 +13,8 @@ one with a smaller document precedes or follows it within that common prefix.
 Each task first settles the runs that it holds several times itself and sends
 on only those of the smallest document. Runs around substrings that very many
 documents have would still crowd one bucket, so a sample of the documents
-tells which those are, and strings in them are dealt out one by one.
+tells which those are, and they decide only where a string has no other. Such
+strings, mostly parts of very common passages, are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SLICE = 6 << 20
 LEVEL = 6
 #: Documents sampled to find crowded substrings, and their least share of these.
 SAMPLE_DOCS, CROWDED = 5000, 0.01
+#: Only substring hashes below this are counted; all but one in 7000 strings have such a substring.
+COUNTED = np.uint32(3 << 28)
 
 PIECES = ("bucket int, docs binary, starts binary, sizes binary, content binary, "
           "known_docs binary, known_starts binary, known_sizes binary")
@@ -45,15 +48,26 @@ SPANS = "doc_id long, start long, size long"
 _CODES = np.random.default_rng(77).integers(1, 2**32, 256, dtype=np.uint32)
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every string start: whether the string lies in one text, its smallest
-    substring hash, and the hashes of the substrings themselves."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """The hashes of all substrings of ``GRAM`` bytes."""
     grams = _CODES[data]
     for step in (1, 2, 4):  # to 2, 4 and 8 bytes
         grams = grams[:-step] * np.uint32(pow(0x85EBCA6B, step, 2**32)) + grams[step:]
     grams = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    grams ^= grams >> np.uint32(13)
+    return grams ^ (grams >> np.uint32(13))
+
+
+def _windows(data: np.ndarray, offsets: np.ndarray, length: int,
+             crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string start: whether the string lies in one text, its smallest
+    substring hash with the crowded ones last, and the hashes of the substrings."""
+    grams = _grams(data)
     least, width, want = grams, 1, length - GRAM + 1
+    if len(crowded):
+        low = np.flatnonzero(grams < COUNTED)
+        at = np.minimum(np.searchsorted(crowded, grams[low]), len(crowded) - 1)
+        least = grams.copy()
+        least[low[crowded[at] == grams[low]]] = 0xFFFFFFFF
     while width < want:
         step = min(width, want - width)
         least = np.minimum(least[:-step], least[step:])
@@ -104,8 +118,8 @@ def _deal(length: int, buckets: int, crowded: np.ndarray):
             for first, last, data, offsets in text_slices(batch.column("text"), SLICE):
                 if len(data) < length:
                     continue
-                inside, least, grams = _windows(data, offsets, length)
-                alone = np.isin(least, crowded) if len(crowded) else np.zeros(len(least), bool)
+                inside, least, grams = _windows(data, offsets, length, crowded)
+                alone = least >= COUNTED
                 begins = inside.copy()
                 begins[1:] &= ~inside[:-1] | (least[1:] != least[:-1]) | alone[1:]
                 starts = np.flatnonzero(begins)
@@ -200,20 +214,22 @@ def _repeated(data: np.ndarray, at: np.ndarray, run: np.ndarray, inner: np.ndarr
     return at, run, inner
 
 
-def _crowded(docs: DataFrame, length: int) -> np.ndarray:
-    """Smallest substring hashes that over a hundredth of the sampled documents have."""
+def _crowded(docs: DataFrame) -> np.ndarray:
+    """The counted substring hashes that over a hundredth of the sampled documents have."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text"), SLICE):
-                if len(data) >= length:
-                    inside, least, _ = _windows(data, offsets, length)
-                    place = np.searchsorted(offsets, np.flatnonzero(inside), "right")
-                    pairs = np.unique(place.astype(np.uint64) << np.uint64(32) | least[inside])
-                    yield pa.RecordBatch.from_arrays([pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64))], ["h"])
+                if len(data) >= GRAM:
+                    grams = _grams(data)
+                    low = np.flatnonzero(grams < COUNTED)
+                    place = np.searchsorted(offsets, low, "right").astype(np.uint64)
+                    pairs = np.unique(place << np.uint64(32) | grams[low])
+                    found, n = np.unique(pairs & np.uint64(0xFFFFFFFF), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["h", "n"])
 
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    rows = (docs.sample(share, seed=1).mapInArrow(hashes, "h long").groupBy("h").count()
-            .filter(F.col("count") >= max(10, CROWDED * SAMPLE_DOCS)).orderBy(F.desc("count")).limit(10_000).collect())
+    rows = (docs.sample(share, seed=1).select("text").mapInArrow(hashes, "h long, n long")
+            .groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= CROWDED * SAMPLE_DOCS).select("h").collect())
     return np.array(sorted(r["h"] for r in rows), np.uint32)
 
 
@@ -223,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_TEXT
-    return (docs.mapInArrow(_deal(length, buckets, _crowded(docs, length)), PIECES)
+    return (docs.mapInArrow(_deal(length, buckets, _crowded(docs)), PIECES)
             .groupBy("bucket").applyInArrow(_compare(length), SPANS))
 
 

@@ -56,9 +56,10 @@ def test_equals_definition(spark):
 
 
 def test_equals_definition_with_crowded_strings_and_small_buckets(spark, monkeypatch):
-    monkeypatch.setattr(R, "_crowded", lambda docs, length: np.unique(np.concatenate([
-        R._windows(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), length)[1][::2]
-        for t in corpus().values() if t and len(t) > 60])))
+    # All counted hashes of every other text, so that some strings have no other.
+    hashes = np.unique(np.concatenate([R._grams(np.frombuffer(t.encode(), np.uint8))
+                                       for t in list(corpus().values())[::2] if t and len(t) > 60]))
+    monkeypatch.setattr(R, "_crowded", lambda docs: hashes[hashes < R.COUNTED])
     monkeypatch.setattr(R, "BUCKET_TEXT", 3000)
     texts = corpus()
     assert result(spark, texts) == plain(texts, 50)
