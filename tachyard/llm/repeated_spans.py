@@ -43,7 +43,7 @@ COUNTED = np.uint32(3 << 28)
 
 PIECES = ("bucket int, docs binary, starts binary, sizes binary, content binary, "
           "known_docs binary, known_starts binary, known_sizes binary")
-SPANS = "doc_id long, start long, size long"
+SPANS = "doc_id long, start int, size int"
 
 _CODES = np.random.default_rng(77).integers(1, 2**32, 256, dtype=np.uint32)
 
@@ -79,8 +79,16 @@ def _windows(data: np.ndarray, offsets: np.ndarray, length: int,
 
 
 def _pack(x: np.ndarray, kind: str) -> bytes:
-    codec = pa.Codec("zstd", compression_level=LEVEL)
-    return codec.compress(np.ascontiguousarray(x, kind).tobytes(), asbytes=True) if len(x) else b""
+    """Compressed numbers: first the lowest byte of each, then the next one and so on."""
+    planes = np.ascontiguousarray(x, kind).view("u1").reshape(len(x), np.dtype(kind).itemsize).T
+    return pa.Codec("zstd", compression_level=LEVEL).compress(planes.tobytes(), asbytes=True) if len(x) else b""
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    if not packed:
+        return np.zeros(0, kind)
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read(), "u1")
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -167,10 +175,8 @@ def _merged(docs: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarr
 def _compare(length: int):
     def compare(table: pa.Table) -> pa.Table:
         def column(name: str, kind: str, delta: bool = False) -> np.ndarray:
-            parts = [np.frombuffer(pa.CompressedInputStream(pa.BufferReader(x), "zstd").read(), kind) if x
-                     else np.zeros(0, kind) for x in table[name].to_pylist()]
-            parts = [np.cumsum(p) if delta else p for p in parts]
-            return np.concatenate(parts)
+            parts = [_unpack(x, kind) for x in table[name].to_pylist()]
+            return np.concatenate([np.cumsum(p) if delta else p for p in parts])
 
         docs, sizes = column("docs", "<i8", True), column("sizes", "<u4").astype(np.int64)
         starts, data = column("starts", "<u4").astype(np.int64), column("content", "u1")
@@ -183,32 +189,32 @@ def _compare(length: int):
             at = (ends - sizes - length + 1)[run] + inner
             at, run, inner = _repeated(data, at, run, inner, length)
             if len(at):
-                strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[at])
-                order = np.argsort(strings.view(f"V{length}").ravel().view(f"S{length}"), kind="stable")
+                strings = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))[at]
+                order = np.argsort(strings, kind="stable")
+                strings = strings[order]
                 same = np.zeros(len(order), bool)
-                same[1:] = (strings[order[1:]] == strings[order[:-1]]).all(axis=1)
+                same[1:] = strings[1:] == strings[:-1]
                 heads = np.flatnonzero(~same)
                 owner = docs[run]
                 least = np.minimum.reduceat(owner[order], heads)[np.cumsum(~same) - 1]
                 later = np.zeros(len(order), bool)
                 later[order] = owner[order] > least
                 out.append(_merged(owner[later], (starts[run] + inner)[later], length))
-        return pa.table([np.concatenate(x).astype(np.int64) for x in zip(*out)], ["doc_id", "start", "size"])
+        return pa.table([np.concatenate(x).astype(kind) for x, kind in zip(zip(*out), ("i8", "i4", "i4"))],
+                        ["doc_id", "start", "size"])
     return compare
 
 
 def _repeated(data: np.ndarray, at: np.ndarray, run: np.ndarray, inner: np.ndarray, length: int):
-    """Leave out most strings that occur once: a hash of the string must occur twice."""
-    words = np.zeros(len(data) + 8, np.uint64)
-    words[:len(data)] = data
-    for step in (1, 2, 4):
-        words[:-step] |= words[step:] << np.uint64(8 * step)
+    """Leave out most strings that occur once: a hash of their start, middle and
+    end must occur twice."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     hashes = np.zeros(len(at), np.uint64)
-    for k in (*range(0, length - 8, 8), length - 8):
+    for k in (0, (length - 8) // 2, length - 8):
         hashes = (hashes ^ words[at + k]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(32)
     for shift in (0, 24):
-        slot = ((hashes >> np.uint64(shift)) & np.uint64((1 << 23) - 1)).astype(np.int64)
+        slot = ((hashes >> np.uint64(shift)) & np.uint64((1 << 23) - 1)).view(np.int64)
         keep = np.bincount(slot, minlength=1 << 23)[slot] > 1
         at, run, inner, hashes = at[keep], run[keep], inner[keep], hashes[keep]
     return at, run, inner
