@@ -148,8 +148,8 @@ def correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     every task reduces its rows to pairwise co-moment matrices (counts and
     sums of the mean-centred values and their products, masked to rows
     where both columns are present; ``k x k`` numbers per task). The
-    matrices are summed in one small aggregation and the correlations are
-    formed from the totals.
+    matrices are summed cell by cell and the correlations are formed from the
+    totals.
     """
     import numpy as np
     import pandas as pd
@@ -178,12 +178,12 @@ def correlation(df: DataFrame, cols: list[str]) -> DataFrame:
 
     staged = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     parts = staged.mapInPandas(moments, schema)
-    sums = parts.agg(*[
-        F.aggregate(F.collect_list(n), F.array_repeat(F.lit(0.0), k * k),
-                    lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias(n)
-        for n in names
-    ]).collect()[0]
-    tot = {n: np.array(sums[n], dtype=float).reshape(k, k) for n in names}
+    # Summed cell by cell, so that no task gathers the matrices of all others.
+    cells = parts.select(F.posexplode(F.arrays_zip(*names)).alias("cell", "part"))
+    tot = {n: np.zeros((k, k)) for n in names}
+    for r in cells.groupBy("cell").agg(*[F.sum(f"part.{n}").alias(n) for n in names]).collect():
+        for n in names:
+            tot[n].flat[r["cell"]] = r[n]
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -8,8 +8,9 @@ aggregation (exact quartiles plus min and max, which tell whether anything
 lies beyond a fence) serves all columns still ahead in the pass, until one
 of them removes rows. The input is written once to the work folder and every
 aggregation re-reads it under the accumulated conjunction of range
-predicates, so the plan stays flat and the predicates reach the Parquet scan. A pass that removes nothing ends the loop early: later passes
-would see the same rows and decide the same.
+predicates, so the plan stays flat and the predicates reach the Parquet scan.
+A pass that removes nothing ends the loop early: later passes would see the
+same rows and decide the same.
 """
 
 from __future__ import annotations

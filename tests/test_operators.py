@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +162,25 @@ def test_correlation_constant_column(spark):
     assert out[("a", "a")] == 1.0 and out[("a", "b")] is None and out[("b", "a")] is None
 
 
+def test_correlation_equals_pandas(spark):
+    rng = np.random.default_rng(3)
+    a, noise = rng.normal(size=(2, 300))
+    frame = pd.DataFrame({"a": a, "b": 1e6 - 3 * a + noise, "c": rng.normal(size=300)})
+    frame = frame.mask(rng.random(frame.shape) < 0.2)
+    rows = [tuple(None if math.isnan(x) else x for x in r) for r in frame.to_numpy().tolist()]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(7)
+    want = frame.corr()
+    got = {(r.col_a, r.col_b): r.corr for r in P.correlation(df, ["a", "b", "c"]).collect()}
+    assert got == {(x, y): pytest.approx(want.loc[x, y], abs=1e-9) for x in want for y in want}
+
+
+def test_extremes_as_text(spark):
+    df = spark.createDataFrame([(1, 2.5, "b", None), (3, None, "a", None), (None, 0.1, None, None)],
+                               "n long, x double, s string, none double")
+    got = {r.column: (r.min_value, r.max_value) for r in P.extremes(df, ["n", "x", "s", "none"]).collect()}
+    assert got == {"n": ("1", "3"), "x": ("0.1", "2.5"), "s": ("a", "b"), "none": (None, None)}
+
+
 def test_threshold_roc_point(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.9)], "label int, probability double")
     r = {x.threshold: x for x in MT.threshold_roc(df, thresholds=(0.4,)).collect()}[0.4]
