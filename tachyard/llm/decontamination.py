@@ -5,7 +5,7 @@ the item has resembles it: the weighted Jaccard similarity of their five-word
 shingles, weights being how often each occurs, is at least 0.8.
 
 1. A run can only qualify if the document holds at least 0.8 of the item's
-   shingles. The shingles they share also say where such runs can start.
+   shingles. The places of the shingles they share also say where such runs end.
 2. Those runs get a SimHash fingerprint. Fingerprints are cut into one block
    more than the radius, so any two within the radius agree in some block,
    and a join on equal blocks finds them all.
@@ -54,7 +54,7 @@ def _blocks(fingerprint: str) -> Column:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, with the best ``similarity`` for
-    each item and the ``first_word`` of the run that has it.
+    each item and the ``first_word`` of the first run that has it.
 
     Items of fewer words than a shingle have all of them as their one shingle.
     Null or empty texts and items match nothing, items of equal text count
@@ -63,7 +63,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).filter("size(words) > 0").distinct()
              .withColumn("shingle", F.least(F.lit(SHINGLE), F.size("words")))
-             .select("item_id", "shingle", F.size("words").alias("n_words"), _hashes("words", "shingle").alias("item")))
+             .select("item_id", "shingle", _hashes("words", "shingle").alias("item")))
     # Fingerprints are written once; else each of their blocks would compute them anew.
     items = stored(items.withColumn("fingerprint", _simhash("item")), "benchmark-items")
     parts = items.select("item_id", "shingle", F.size("item").alias("m"), F.posexplode("item").alias("at", "hash"))
@@ -78,23 +78,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "doc_id", "words", F.explode(F.expr(f"sequence(0, size(words) - {size})")).alias("place")).select(
             "doc_id", "place", F.lit(size).alias("shingle"),
             F.xxhash64(F.array(*(F.expr(f"words[place + {k}]") for k in range(size)))).alias("hash"))
-        hits = runs.join(parts, ["shingle", "hash"]).select("doc_id", "item_id", "m", "at", (F.col("place") - F.col("at"))
-                                                           .alias("start"))
+        hits = runs.join(parts, ["shingle", "hash"]).select("doc_id", "item_id", "shingle", "m", "at", "place")
         found = hits if found is None else found.unionByName(hits)
-    # Between two starts that shared shingles suggest, all are tried, unless so
-    # many words lie between that no run over both could qualify.
-    starts = F.expr("""array_distinct(flatten(transform(starts, (s, i) ->
-        if(i + 1 < size(starts) and starts[i + 1] - s <= m div 4 + 1, sequence(s, starts[i + 1]), array(s)))))""")
-    near = (found.groupBy("doc_id", "item_id", "m")
-            .agg(F.count_distinct("at").alias("held"), F.array_sort(F.collect_set("start")).alias("starts"))
-            .filter(F.col("held") >= SIMILARITY * F.col("m")).select("doc_id", "item_id", starts.alias("starts")))
-
-    texts = words.join(near.join(items.select("item_id", "shingle", "n_words"), "item_id"), "doc_id")
-    windows = (texts.withColumn("hashes", _hashes("words", "shingle"))
-               .select("doc_id", "item_id", "hashes", "shingle", "n_words", F.explode(F.array_distinct(F.expr(
-                   "transform(starts, s -> greatest(0, least(s, size(words) - n_words)))"))).alias("first_word"))
-               .select("doc_id", "item_id", "first_word",
-                       F.expr("slice(hashes, first_word + 1, n_words - shingle + 1)").alias("run")))
+    # A run whose last shingle is not shared can move left and lose nothing. So the
+    # first of the best runs ends at a shared shingle or is the document's first run,
+    # and of these only runs over enough shared places can qualify, in whatever order.
+    need = f"greatest(1, int(floor({SIMILARITY} * (m + least(m, place + 1)) / (1 + {SIMILARITY}))))"
+    ends = F.expr(f"filter(places, (place, i) -> get(places, i + 1 - {need}) > place - m)")
+    near = (found.groupBy("doc_id", "item_id", "shingle", "m")
+            .agg(F.count_distinct("at").alias("held"), F.array_sort(F.collect_set("place")).alias("places"))
+            .filter(F.col("held") >= SIMILARITY * F.col("m")).select("doc_id", "item_id", "shingle", "m", ends.alias("ends"))
+            .filter(F.size("ends") > 0))
+
+    windows = (words.join(near, "doc_id").withColumn("hashes", _hashes("words", "shingle"))
+               .select("doc_id", "item_id", "hashes", "m", F.explode(F.array_distinct(F.expr(
+                   "transform(ends, place -> greatest(0, least(place + 1, size(hashes)) - m))"))).alias("first_word"))
+               .select("doc_id", "item_id", "first_word", F.expr("slice(hashes, first_word + 1, m)").alias("run")))
     windows = stored(windows.withColumn("run_print", _simhash("run")), "benchmark-runs")
     by_block = windows.select("*", F.explode(_blocks("run_print")).alias("b")).select("*", "b.*").drop("b")
     items_by_block = (items.select("item_id", "item", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
