@@ -85,14 +85,11 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per document the ``kinds`` of secret whose trigram queries it satisfies."""
     clauses = [(rule.kind, trigrams) for rule in rules for trigrams in trigram_query(rule.pattern)]
     used = sorted(set().union(*(trigrams for _, trigrams in clauses)))
-    uses = F.coalesce(*(F.when(F.col("trigram") == t, F.array(*(F.lit(i) for i, c in enumerate(clauses) if t in c[1])))
-                        for t in used))
-    complete = F.coalesce(*(F.when((F.col("clause") == i) & (F.col("found") == len(trigrams)), F.lit(kind))
-                            for i, (kind, trigrams) in enumerate(clauses)))
-    return (trigram_index(docs, used).select("doc_id", F.explode(uses).alias("clause"))
-            .groupBy("doc_id", "clause").agg(F.count("*").alias("found"))
-            .select("doc_id", complete.alias("kind")).filter("kind is not null")
-            .groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
+    complete = F.array_compact(F.array(*(
+        F.when(F.size(F.array_except(F.array(*map(F.lit, sorted(trigrams))), "held")) == 0, F.lit(kind))
+        for kind, trigrams in clauses)))
+    return (trigram_index(docs, used).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+            .select("doc_id", F.array_distinct(complete).alias("kinds")).filter(F.size("kinds") > 0))
 
 
 def _matches(rule: Rule, order: int) -> Column:
@@ -127,13 +124,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Matches of one rule do not overlap, and places count characters. Null
     texts are empty; documents without secrets have an empty array; an empty
     table gives no rows; other columns than ``doc_id`` and ``text`` are ignored.
+    Rows that repeat a ``doc_id`` or have none are scanned like all others.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     found = [_matches(rule, i) if not trigram_query(rule.pattern)
              else F.when(F.array_contains("kinds", rule.kind), _matches(rule, i)).otherwise(none)
              for i, rule in enumerate(rules)]
-    return (texts.join(candidates(texts, rules), "doc_id", "left")
+    worth = candidates(texts, rules).withColumnRenamed("doc_id", "candidate")
+    return (texts.join(worth, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
             .select("doc_id", F.array_sort(F.concat(*found)).alias("secrets")))
 
 
