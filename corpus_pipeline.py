@@ -13,6 +13,7 @@ and read again, so a lost executor costs one stage at most:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tachyard.llm.decontamination import contaminated
 from tachyard.llm.near_duplicates import near_duplicates
@@ -36,8 +37,13 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).filter("not kept"), "doc_id", "left_anti")
+    """One document of each group of near duplicates, and one row of each ``doc_id``.
+
+    Rows without a ``doc_id`` are documents of their own unless their texts are equal.
+    """
+    first = docs.join(near_duplicates(docs).filter("not kept"), "doc_id", "left_anti")
+    return (first.withColumn("unnamed", F.expr("if(doc_id is null, text, null)"))
+            .dropDuplicates(["doc_id", "unnamed"]).drop("unnamed"))
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

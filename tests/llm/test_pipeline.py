@@ -27,3 +27,13 @@ def test_stages(spark):
         docs, before = out, ids
     packed = pipeline.STAGES[-1][1](spark, docs, root).collect()
     assert {r["doc_id"] for r in packed} == before
+
+
+def test_repeated_rows_stay_once(spark):
+    one, other, third = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, one), (1, one), (2, one + " more"), (3, other), (3, other), (4, None), (4, None), (None, third), (None, "d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = pipeline.distinct_documents(spark, docs, "")
+    assert out.schema == docs.schema
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(
+        map(str, [(1, one), (3, other), (4, None), (None, third), (None, "d e f")]))
