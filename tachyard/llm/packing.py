@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tachyard.llm.tables import read, stored
-from tachyard.llm.tokens import encoder, text_groups, tokenizer_file
+from tachyard.llm.tokens import ENCODED_AT_ONCE, encoder, text_groups, tokenizer_file
 
 PIECES = "part int, doc_id long, piece int, start long, length long, ids_crc32 long, place long"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for first, texts in text_groups(batch.column("text")):
+            for first, texts in text_groups(batch.column("text"), ENCODED_AT_ONCE):
                 rows = []
                 for k, encoded in enumerate(encoder(tokenizer).encode(texts)):
                     raw = encoded + end

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tachyard.llm.tables import read, stored
-from tachyard.llm.tokens import encoder, text_groups, tokenizer_file
+from tachyard.llm.tokens import ENCODED_AT_ONCE, encoder, text_groups, tokenizer_file
 
 BLOCK = 256
 _LANES, _ROWS = 4, 64
@@ -136,7 +136,7 @@ def write_token_segments(docs: DataFrame, tokenizer: str, end_id: int = 1) -> Da
         held = 0
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for first, texts in text_groups(batch.column("text")):
+            for first, texts in text_groups(batch.column("text"), ENCODED_AT_ONCE):
                 for k, encoded in enumerate(encoder(tokenizer).encode(texts)):
                     ids.append(encoded + end)
                     doc_ids.append(keys[first + k])

@@ -19,11 +19,15 @@ import pyarrow.compute as pc
 
 #: Entries of the cache. A full one keeps the older half, which has the frequent words.
 CACHED_WORDS = 500_000
+#: Bytes of text for one call of the encoder: more share the lookup of a word, fewer take less memory.
+ENCODED_AT_ONCE = 1 << 22
 #: Marks that end a word are a token group of their own after a letter or digit.
 #: Those that contractions or special tokens can hold are left out.
-_TRAILING = re.compile(r"""([!"#$%&()*+,\-./:;?@[\\\]^_`{}~](?<=[^\W_].)[!"#$%&()*+,\-./:;?@[\\\]^_`{}~]*)(?!\S)""")
-#: Python splits words at these, the tokenizers do not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_TRAILING = r"""([\pL\pN])([!"#$%&()*+,\-./:;?@\[\\\]^_`{}~]+)([ \t\n\f\r]|$)"""
+#: Arrow splits words at these, the tokenizers do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Special tokens are matched before lower-casing, and a sigma's lower case depends on its place.
+_CASED = re.compile("[<\u03a3]")
 _CHUNK = 64
 
 
@@ -35,7 +39,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        settings = json.loads(self.tokenizer.to_str())
+        suffix = settings["model"].get("end_of_word_suffix")
+        self.lower = '"Lowercase"' in json.dumps(settings["normalizer"])
         self.by_word = bool(suffix)
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
@@ -65,23 +71,31 @@ class TextEncoder:
                     other += chunk
         self.words.update(zip(other, self._direct(other)))
 
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, from the cache or learned now."""
+        new = {w for w in words if w not in self.words}
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+            new = {w for w in words if w not in self.words}
+        self._learn(new)
+        return list(map(self.words.__getitem__, words))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Memory grows with the given texts, so callers
         pass slices of a few MB."""
         if not self.by_word:
             return self._direct(texts)
-        split = [None if any(s in t for s in _SEPARATORS) else _TRAILING.sub(r" \1", t).split() for t in texts]
-        used = set()
-        for words in split:
-            used.update(words or ())
-        new = used.difference(self.words)  # looks up the used words; "-" with the keys would walk the whole cache
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
-            new = used.difference(self.words)
-        self._learn(new)
-        known = self.words.__getitem__
-        return [self._direct([t])[0] if words is None else b"".join(map(known, words))
-                for t, words in zip(texts, split)]
+        whole = {k for k, t in enumerate(texts) if _SEPARATORS.search(t)}
+        ready = pa.array(["" if k in whole else t.lower() if self.lower and not _CASED.search(t) else t
+                          for k, t in enumerate(texts)], pa.string())
+        words = pc.utf8_split_whitespace(pc.replace_substring_regex(ready, _TRAILING, r"\1 \2\3"))
+        distinct = words.flatten().dictionary_encode()
+        ids = pa.array(self._known(distinct.dictionary.to_pylist()), pa.binary()).take(distinct.indices)
+        _, ends, raw = ids.buffers()
+        cuts = np.frombuffer(ends, np.int32)[words.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(texts) + 1)
+        raw = memoryview(raw or b"")
+        return [self._direct([texts[k]])[0] if k in whole else bytes(raw[a:b])
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
