@@ -8,8 +8,10 @@ shingles, weights being how often each occurs, is at least 0.8.
    shingles. The places of the shingles they share also say where such runs end.
 2. Those runs get a SimHash fingerprint. Fingerprints are cut into one block
    more than the radius, so any two within the radius agree in some block,
-   and a join on equal blocks finds them all.
-3. The exact similarity decides.
+   and a join on equal blocks finds, among all items, every one near a run.
+3. The exact similarity decides, for these and for the item that the run was cut
+   for. Fingerprints never rule an item out: repeated shingles weigh so much in
+   them that similar texts can have distant ones.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from tachyard.llm.tables import read, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Differing bits of 64 allowed; 0.8 similarity gives 10 on average, with a deviation of 3.
-RADIUS = 24
+#: Differing bits of 64 up to which a run is held against other items than its own.
+RADIUS = 7
 #: Most benchmark shingles to send to every task, 16 bytes each.
 BROADCAST_SHINGLES = 1_000_000
 
@@ -58,7 +60,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Items of fewer words than a shingle have all of them as their one shingle.
     Null or empty texts and items match nothing, items of equal text count
-    each, and empty tables give no rows. Columns other than ``doc_id``,
+    each, and empty tables give no rows. Rows that share a ``doc_id``, or have
+    none, count as one document. Columns other than ``doc_id``,
     ``item_id`` and ``text`` are ignored.
     """
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).filter("size(words) > 0").distinct()
@@ -90,21 +93,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .filter(F.col("held") >= SIMILARITY * F.col("m")).select("doc_id", "item_id", "shingle", "m", ends.alias("ends"))
             .filter(F.size("ends") > 0))
 
-    windows = (words.join(near, "doc_id").withColumn("hashes", _hashes("words", "shingle"))
-               .select("doc_id", "item_id", "hashes", "m", F.explode(F.array_distinct(F.expr(
+    own = near.withColumnRenamed("doc_id", "in_doc")
+    windows = (words.join(own, F.col("doc_id").eqNullSafe(F.col("in_doc"))).withColumn("hashes", _hashes("words", "shingle"))
+               .select("doc_id", F.col("item_id").alias("cut_for"), "hashes", "m", "shingle", F.explode(F.array_distinct(F.expr(
                    "transform(ends, place -> greatest(0, least(place + 1, size(hashes)) - m))"))).alias("first_word"))
-               .select("doc_id", "item_id", "first_word", F.expr("slice(hashes, first_word + 1, m)").alias("run")))
+               .select("doc_id", "cut_for", "shingle", "first_word", F.expr("slice(hashes, first_word + 1, m)").alias("run")))
     windows = stored(windows.withColumn("run_print", _simhash("run")), "benchmark-runs")
+    compared = ["doc_id", "item_id", "first_word", "item", "run"]
+    by_cut = windows.join(items.drop("shingle"), F.col("cut_for").eqNullSafe(F.col("item_id"))).select(*compared)
     by_block = windows.select("*", F.explode(_blocks("run_print")).alias("b")).select("*", "b.*").drop("b")
-    items_by_block = (items.select("item_id", "item", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
-                      .select("item_id", "item", "fingerprint", "b.*"))
+    items_by_block = (items.select("item_id", "item", "shingle", "fingerprint", F.explode(_blocks("fingerprint")).alias("b"))
+                      .select("item_id", "item", "shingle", "fingerprint", "b.*"))
     # Of all blocks in which two fingerprints agree, the first speaks for the pair.
     agree = F.expr("run_print ^ fingerprint")
     first = F.array_position(F.transform(_blocks("differ"), lambda b: b["bits"] == 0), True) - 1
+    by_print = (by_block.join(items_by_block, ["shingle", "block", "bits"]).withColumn("differ", agree)
+                .filter((F.bit_count("differ") <= RADIUS) & (first == F.col("block")) & (F.size("item") == F.size("run"))
+                        & ~F.col("cut_for").eqNullSafe(F.col("item_id"))).select(*compared))
     shared = F.expr("""aggregate(array_distinct(item), 0, (n, h) -> n + least(
         size(filter(item, x -> x = h)), size(filter(run, x -> x = h))))""")
-    return (by_block.join(items_by_block, ["item_id", "block", "bits"]).withColumn("differ", agree)
-            .filter((F.bit_count("differ") <= RADIUS) & (first == F.col("block")))
+    return (by_cut.unionByName(by_print)
             .withColumn("shared", shared)
             .withColumn("similarity", F.col("shared") / (F.size("item") + F.size("run") - F.col("shared")))
             .filter(F.col("similarity") >= SIMILARITY)
