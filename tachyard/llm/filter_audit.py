@@ -8,6 +8,8 @@ the bits of those applied, and counts what every step removes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ WITH RECURSIVE steps AS (
          aggregate(c.masks, 0L, (n, m) -> n + if(m.mask & s.applied = 0 AND m.mask & f.bit != 0, m.good, 0)),
          aggregate(c.masks, 0L, (n, m) -> n + if(m.mask & s.applied = 0 AND m.mask & f.bit != 0, m.toxic, 0))
   FROM steps s
-  JOIN {filters} f ON s.applied & f.bit = 0
   JOIN {cells} c ON c.part = s.part
+  LATERAL VIEW explode(filter(from_json(:filters, 'array<struct<letter: string, bit: int>>'),
+                              x -> s.applied & x.bit = 0)) AS f
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -123,8 +126,8 @@ def audit(masks: DataFrame, letters: str) -> DataFrame:
                                                F.count_if("toxic").alias("toxic"))
     cells = stored(counts.groupBy("part").agg(F.collect_list(F.struct("mask", "documents", "good", "toxic"))
                                               .alias("masks")), "filter-cells")
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    steps = stored(spark.sql(STEPS, cells=cells, filters=filters), "filter-steps")
+    filters = json.dumps([{"letter": letter, "bit": 1 << i} for i, letter in enumerate(letters)])
+    steps = stored(spark.sql(STEPS, {"filters": filters}, cells=cells), "filter-steps")
     orders = steps.filter(F.col("step") == len(letters)).select(
         "part", F.col("prefix").alias("filter_order"), F.explode(F.sequence(F.lit(1), "step")).alias("step"))
     each = orders.withColumn("prefix", F.expr("left(filter_order, step)")).join(steps, ["part", "step", "prefix"])
