@@ -20,13 +20,14 @@ def _origin_col(origin):
 
 
 def align_live_features(df: DataFrame, origin=LIVE_ORIGIN, signals: list[str] | None = None,
-                        mapping: dict[str, str] | None = None, on_missing: str = "error") -> DataFrame:
+                        mapping: dict[str, str] | None = None, on_missing: str = "error",
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``event_id, asset_id, event_time, days`` and the signals in model
     order, NaN turned into NULL.
 
     ``mapping`` renames message fields to model names (names compare
     exactly). A model feature absent from the input is an error, or a NULL
-    column with ``on_missing="null"``.
+    column with ``on_missing="null"``. ``keep`` are further columns to pass on.
     """
     signals = signals or S.MODEL_SIGNALS
     mapping = mapping or {}
@@ -47,6 +48,7 @@ def align_live_features(df: DataFrame, origin=LIVE_ORIGIN, signals: list[str] |
         t.alias("event_time"),
         days_between(t, _origin_col(origin)).alias("days"),
         *sig_cols,
+        *keep,
     )
 
 

@@ -1,19 +1,16 @@
 """Streaming jobs run over the fleet tables as file streams.
 
-Each job starts its queries with an ``availableNow`` trigger against a
-folder (checkpoints, sink folders and result tables), waits for them, and
-returns the result table. The jobs without state take that ``folder`` from the
-caller: started again with the same one, they go on where they ended. By
-default it is a fresh one under the work folder. Stateful jobs are
-run twice from the same checkpoint: once over the table, then again after
-an end-of-input control row is added to their control folder, which moves
-the watermark past every buffered row. The second run is a genuine restart
-from the checkpoint.
+Each job reads what its table holds, waits, and returns the result table. With
+a ``folder`` (for checkpoints, sinks and results) a job started again goes on
+where it ended, whatever has come in since, and every row of the result appears
+once. Jobs that put readings in order return those still waiting for late ones
+with the results they have so far; they are published when they are final.
+Without a folder the table is all there is: a fresh folder is taken and
+everything is published.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import threading
 from collections import Counter, defaultdict
@@ -21,7 +18,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tachyard import schemas as S
 from tachyard.functions.scalar import maintenance_flag
@@ -30,8 +27,9 @@ from tachyard.models.forecast import forecast
 from tachyard.models.treeshap import explain, read_trees
 from tachyard.operators import live as LV
 from tachyard.operators.frames import to_points
+from tachyard.operators.materialize import materialize
 from tachyard.plans import models as MP
-from tachyard.session import scratch_path
+from tachyard.session import path_exists, scratch_path
 from tachyard.sources import tables as TB
 from tachyard.sources.points import PointTable
 from tachyard.sources.topics import (
@@ -42,9 +40,14 @@ from tachyard.sources.topics import (
     write_topic_batch,
 )
 from tachyard.streaming.cleaning import CleanSinks, clean_stream, relay_stream
-from tachyard.streaming.stateful import monitor_stream, snapshot_stream as snapshot_state
-
-END_OF_INPUT = dt.datetime(2200, 1, 1)
+from tachyard.streaming.stateful import (
+    ExplainedMonitor,
+    MaintenanceAlerts,
+    OrderedStream,
+    RollingMonitor,
+    Snapshots,
+    state_store,
+)
 
 
 def _await(q) -> None:
@@ -138,88 +141,99 @@ def point_store_upsert(spark: SparkSession, root: str, folder: str | None = None
     )
 
 
-# ---------------------------------------------------------------- control rows
+# ---------------------------------------------------------------- jobs that keep readings in order
 
-def _control_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """An initially empty control folder streamed with the data's schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    return read_folder_stream(spark, path, schema)
+def _start_ordered(base: str, ordered: OrderedStream, rows: DataFrame, publish, trigger: dict) -> StreamingQuery:
+    """Start a query that writes the final results to ``rows`` and hands them to ``publish``."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        try:
+            b.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
+            if publish:
+                publish(b, batch_id)
+        finally:
+            b.unpersist()
 
+    with state_store(rows.sparkSession):
+        return (ordered.results(rows).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{base}/checkpoint")
+                .outputMode("append").trigger(**trigger).start())
 
-def _end_input(spark: SparkSession, path: str, schema: T.StructType, time_col: str) -> None:
-    row = {f.name: None for f in schema.fields}
-    row[time_col] = END_OF_INPUT
-    row["_control"] = True
-    spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema).write.mode("append").parquet(path)
 
+def _ordered_results(spark: SparkSession, base: str, ordered: OrderedStream, publish, ended: bool) -> DataFrame:
+    """All results of a stopped query: the final ones, and those of the readings that still wait."""
+    schema = T.StructType([*ordered.step.output, T.StructField("batch", T.LongType())])
+    done = spark.read.format("state-metadata").load(f"{base}/checkpoint").agg(F.max("maxBatchId")).first()[0]
+    # A batch that was cut off has written rows that will be written again.
+    final = spark.read.schema(schema).parquet(f"{base}/rows").filter(F.col("batch") <= done).drop("batch")
+    waiting = materialize(ordered.waiting(spark, f"{base}/checkpoint"), "waiting-results")
+    if ended and publish:
+        publish(waiting, done + 1)
+    return final.unionByName(waiting)
 
-def _run_stateful(spark: SparkSession, base: str, result: DataFrame, control_path: str,
-                  control_schema: T.StructType, time_col: str, per_batch=None) -> dict:
-    def start():
-        if per_batch is not None:
-            w = result.writeStream.foreachBatch(per_batch)
-        else:
-            w = result.writeStream.format("parquet").option("path", f"{base}/rows")
-        return (w.option("checkpointLocation", f"{base}/checkpoint").outputMode("append")
-                .trigger(availableNow=True).start())
 
+def _run_ordered(spark: SparkSession, base: str, ordered: OrderedStream, rows: DataFrame, publish=None, ended: bool = True,
+                 feed=None) -> DataFrame:
+    """Read the input to its end. ``feed`` starts the query that writes this input, if
+    one does: both then run side by side, and results appear while it reads."""
     late = LateRows()
     spark.streams.addListener(late)
     try:
-        q1 = start()
-        _await(q1)
-        _end_input(spark, control_path, control_schema, time_col)
-        q2 = start()
-        _await(q2)
-        metrics = {"late_rows_dropped": late.of(q1) + late.of(q2)}
+        if feed is None:
+            queries = [_start_ordered(base, ordered, rows, publish, {"availableNow": True})]
+            _await(queries[0])
+        else:
+            queries = [_start_ordered(base, ordered, rows, publish, {"processingTime": "1 second"})]
+            try:
+                _await(feed())
+                queries[0].processAllAvailable()
+            finally:
+                queries[0].stop()
+        _write_metrics(spark, base, {"late_rows_dropped": sum(late.of(q) for q in queries)})
     finally:
         spark.streams.removeListener(late)
-    _write_metrics(spark, base, metrics)
-    return metrics
+    return _ordered_results(spark, base, ordered, publish, ended)
 
 
 # ---------------------------------------------------------------- snapshots
 
-def _snapshots(spark: SparkSession, root: str, base: str, per_batch=None) -> list[str]:
-    """Align the channels as a stream; returns the sensors in order."""
+def _snapshots(spark: SparkSession, root: str, base: str, ended: bool, publish=None) -> DataFrame:
     sensors = [s for s, _ in TB.preset_sensors(TB.sensor_catalog(spark, root), S.PRESET_FULL)]
-    schema = T.StructType(list(S.channel_reading_schema().fields) + [T.StructField("_control", T.BooleanType())])
-    data = read_table_stream(spark, root, "channel_readings", S.channel_reading_schema()).withColumn(
-        "_control", F.lit(False)
-    )
-    control = _control_stream(spark, f"{base}/control", schema)
-    result = snapshot_state(data.unionByName(control), sensors, lateness="2 hours")
-    _run_stateful(spark, base, result, f"{base}/control", schema, "ts", per_batch)
-    return sensors
+    number = F.array_position(F.array(*map(F.lit, sensors)), F.col("sensor")) - 1
+    readings = read_table_stream(spark, root, "channel_readings", S.channel_reading_schema()).filter(
+        F.col("sensor").isin(sensors) & F.col("value").isNotNull()).select(
+        "asset_id", "ts", "received_at", "reading_id", number.cast("int").alias("sensor"), F.col("value").cast("double").alias("value"))
+    ordered = OrderedStream(Snapshots(sensors), "ts", "received_at", "reading_id",
+                            {"reading_id": "long", "sensor": "int", "value": "double"}, lateness="2 hours")
+    return _run_ordered(spark, base, ordered, readings, publish, ended)
+
+
+def snapshot_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One-second snapshots of the channels, aligned as their messages arrive."""
+    return _snapshots(spark, root, folder or scratch_path(spark, "streams", "snapshots"), folder is None)
 
 
-def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "streams", "snapshots")
-    sensors = _snapshots(spark, root, base)
-    return spark.read.parquet(f"{base}/rows").select("asset_id", "tick", *sensors)
+def _snapshot_messages(snapshots: DataFrame) -> DataFrame:
+    """The bus message of each snapshot, beside its columns; a NaN is no value there."""
+    seconds = F.unix_seconds("tick")
+    values = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in S.FULL_ANALOG]
+    switches = [F.when(~F.isnan(c), F.col(c)).cast("boolean").alias(c) for c in S.FULL_DIGITAL]
+    return snapshots.withColumn("seconds", seconds).withColumn("value", F.to_json(
+        F.struct(seconds.alias("timestamp"), *values, *switches), {"ignoreNullFields": "false"}))
 
 
-def publish_channel_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def publish_channel_snapshots(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Publish every one-second snapshot of the channels as one message to the
     bus topic of full snapshots, and store its analog values as a point."""
-    base = scratch_path(spark, "streams", "publish-snapshots")
+    base = folder or scratch_path(spark, "streams", "publish-snapshots")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seconds = F.unix_seconds("tick")
-        values = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in S.FULL_ANALOG]
-        switches = [F.col(c).cast("boolean").alias(c) for c in S.FULL_DIGITAL]
-        b = batch.withColumn("seconds", seconds).withColumn("value", F.to_json(
-            F.struct(seconds.alias("timestamp"), *values, *switches), {"ignoreNullFields": "false"})).persist()
-        try:
-            b.select("asset_id", "tick", "value").write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
-            write_topic_batch(topic_records(b, S.TOPIC_FULL, source_id=None), batch_id, path=f"{base}/topic")
-            PointTable(f"{base}/points").write_batch(
-                to_points(b, S.FULL_ANALOG, ts="tick", key=("seconds",)), batch_id, order="seconds")
-        finally:
-            b.unpersist()
+        b = _snapshot_messages(batch)
+        write_topic_batch(topic_records(b, S.TOPIC_FULL, source_id=None), batch_id, path=f"{base}/topic")
+        PointTable(f"{base}/points").write_batch(
+            to_points(b, S.FULL_ANALOG, ts="tick", key=("seconds",)), batch_id, order="seconds")
 
-    _snapshots(spark, root, base, publish)
-    return spark.read.parquet(f"{base}/rows").select(F.lit(S.TOPIC_FULL).alias("topic"), "asset_id", "tick", "value")
+    return _snapshot_messages(_snapshots(spark, root, base, folder is None, publish)).select(
+        F.lit(S.TOPIC_FULL).alias("topic"), "asset_id", "tick", "value")
 
 
 # ---------------------------------------------------------------- scoring and monitors
@@ -230,6 +244,7 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
     T.StructField("probability", T.DoubleType()),
     T.StructField("anomaly", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
 ])
 
 ENRICHED_SCHEMA = T.StructType(list(SCORED_SCHEMA.fields) + [
@@ -238,22 +253,25 @@ ENRICHED_SCHEMA = T.StructType(list(SCORED_SCHEMA.fields) + [
 ])
 
 
-def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool = False, with_top: bool = False,
-                 topic: str = "live_predictions") -> str:
+def _start_scoring(spark: SparkSession, root: str, base: str, with_forecast: bool = False, with_top: bool = False,
+                   topic: str = "live_predictions", names: dict[str, str] | None = None) -> StreamingQuery:
     """Score the live feed as a stream: quarantine rows that cannot be
     prepared, publish one prediction per message, and keep the scored rows
     (with the noise forecast and its fence, and the top feature, when asked)
-    for the monitor stage. Returns the folder of scored rows."""
+    under ``scored`` for the monitors. ``names`` are those that messages use for
+    columns, if they differ."""
     art = MP.monitor_artifact(spark, root)
     trees = read_trees(spark, f"{art.path}/model") if with_top else None
     live = read_table_stream(spark, root, "live_feed", S.live_feed_schema())
-    aligned = LV.align_live_features(live)
+    aligned = LV.align_live_features(live, keep=("arrived_at",))
     reason = F.when(F.col("event_time").isNull(), F.lit("bad_time")).otherwise(F.lit("incomplete"))
     tagged = aligned.withColumn("_reason", F.when(~LV.scorable_condition(), reason))
     origin = art.origin_micros
     scored_path = f"{base}/scored"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if path_exists(spark, f"{scored_path}/batch={batch_id}/_SUCCESS"):
+            return  # replayed after it was written; a monitor may have read it
         b = batch.persist()
         try:
             b.filter(F.col("_reason").isNotNull()).select("event_id", "asset_id", F.col("_reason").alias("reason")) \
@@ -261,8 +279,8 @@ def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool
             ok = b.filter(F.col("_reason").isNull()).withColumn(
                 S.TIME_FEATURE, (F.unix_micros("event_time") - F.lit(origin)).cast("double") / F.lit(86_400_000_000.0)
             )
-            s = TR.score(ok, art, keep=["event_id", "asset_id", "event_time"]).select(
-                "event_id", "asset_id", "event_time", "probability", F.col("prediction").alias("anomaly")
+            s = TR.score(ok, art, keep=["event_id", "asset_id", "event_time", "arrived_at"]).select(
+                "event_id", "asset_id", "event_time", "probability", F.col("prediction").alias("anomaly"), "arrived_at"
             )
             if with_forecast:
                 fc = forecast(ok.select("event_id", *art.features), art, "event_id").select(
@@ -278,23 +296,28 @@ def _score_stage(spark: SparkSession, root: str, base: str, with_forecast: bool
                     "event_id", "responsible_feature"
                 )
                 s = s.join(top, "event_id")
-            s.write.mode("overwrite").parquet(f"{scored_path}/batch={batch_id}")
-            payload = s.select("event_id", "asset_id", F.to_json(F.struct(*s.columns)).alias("value"))
+            s = s.persist()
+            message = F.struct(*(F.col(c).alias((names or {}).get(c, c)) for c in s.columns))
+            payload = s.select("event_id", "asset_id", F.to_json(message).alias("value"))
             write_topic_batch(topic_records(payload, topic, source_id="event_id"), batch_id,
                               path=f"{base}/predictions")
+            s.write.mode("overwrite").parquet(f"{scored_path}/batch={batch_id}")
+            s.unpersist()
         finally:
             b.unpersist()
 
-    q = tagged.writeStream.foreachBatch(per_batch).option(
+    return tagged.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", f"{base}/score-checkpoint").trigger(availableNow=True).start()
-    _await(q)
-    return scored_path
 
 
 def score_live_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     base = folder or scratch_path(spark, "streams", "score-live")
-    path = _score_stage(spark, root, base)
-    return spark.read.parquet(path).select("event_id", "asset_id", "event_time", "probability", "anomaly")
+    _await(_start_scoring(spark, root, base))
+    return spark.read.parquet(f"{base}/scored").select("event_id", "asset_id", "event_time", "probability", "anomaly")
+
+
+#: How the forecast's results and messages name what the scored rows hold.
+FORECAST_NAMES = {"event_time": "timestamp", "anomaly": "current_anomaly", "forecast_threshold": "dynamic_threshold"}
 
 
 def forecast_monitor_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -302,55 +325,50 @@ def forecast_monitor_stream(spark: SparkSession, root: str, folder: str | None =
     between readings, so each micro-batch is scored, expanded and compared
     on its own; results are published to the future-anomaly topic."""
     base = folder or scratch_path(spark, "streams", "forecast-monitor")
-    path = _score_stage(spark, root, base, with_forecast=True, topic=S.TOPIC_FUTURE_ANOMALY)
-    return spark.read.parquet(path).select(
-        "event_id", "asset_id", F.col("event_time").alias("timestamp"), F.col("anomaly").alias("current_anomaly"),
-        "future_anomaly_rate", "maintenance_flag", F.col("forecast_threshold").alias("dynamic_threshold"),
-    )
+    _await(_start_scoring(spark, root, base, with_forecast=True, topic=S.TOPIC_FUTURE_ANOMALY, names=FORECAST_NAMES))
+    return spark.read.parquet(f"{base}/scored").withColumnsRenamed(FORECAST_NAMES).select(
+        "event_id", "asset_id", "timestamp", "current_anomaly", "future_anomaly_rate", "maintenance_flag",
+        "dynamic_threshold")
 
 
-def _monitor(spark: SparkSession, root: str, name: str, enrich: bool, mode: str,
-             out_fields: list[T.StructField], passthrough: list[str], topic: str) -> DataFrame:
-    base = scratch_path(spark, "streams", name)
-    scored_path = _score_stage(spark, root, base, with_forecast=enrich, with_top=enrich)
-    schema = ENRICHED_SCHEMA if enrich else SCORED_SCHEMA
-    cschema = T.StructType(list(schema.fields) + [T.StructField("_control", T.BooleanType())])
-    data = read_folder_stream(spark, scored_path, schema).withColumn("_control", F.lit(False))
-    control = _control_stream(spark, f"{base}/control", cschema)
-    both = data.select(*[f.name for f in cschema.fields]).unionByName(control)
-    result = monitor_stream(both, "event_time", "event_id", "anomaly", passthrough, out_fields,
-                            lateness="13 hours", mode=mode)
+def _monitor(spark: SparkSession, root: str, base: str, step, columns: dict[str, str], topic: str, ended: bool,
+             with_forecast: bool = False, with_top: bool = False) -> DataFrame:
+    """Score the live feed and put it through a monitor side by side, publishing each result."""
+    scored = f"{base}/scored"
+    if not path_exists(spark, scored):
+        spark.createDataFrame([], ENRICHED_SCHEMA).write.parquet(f"{scored}/batch=-1")
+    ordered = OrderedStream(step, "event_time", "arrived_at", "event_id", {"event_id": "long", "anomaly": "int"} | columns,
+                            lateness="13 hours")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        try:
-            b.write.mode("overwrite").parquet(f"{base}/rows/batch={batch_id}")
-            payload = b.select("event_id", "asset_id", F.to_json(F.struct(*b.columns)).alias("value"))
-            write_topic_batch(topic_records(payload, topic, source_id="event_id"), batch_id, path=f"{base}/topic")
-        finally:
-            b.unpersist()
+        messages = batch.filter("event != 'open'") if "event" in batch.columns else batch
+        payload = messages.withColumn("value", F.to_json(F.struct(*batch.columns)))
+        write_topic_batch(topic_records(payload, topic, source_id="event_id" if "event_id" in batch.columns else None),
+                          batch_id, path=f"{base}/topic")
+
+    return _run_ordered(spark, base, ordered, read_folder_stream(spark, scored, ENRICHED_SCHEMA), publish, ended,
+                        feed=lambda: _start_scoring(spark, root, base, with_forecast, with_top))
+
+
+def rolling_monitor_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The rolling monitor on the live feed as a stream."""
+    base = folder or scratch_path(spark, "streams", "rolling-monitor")
+    return _monitor(spark, root, base, RollingMonitor(), {}, S.TOPIC_ANOMALY, folder is None)
+
+
+def explained_monitor_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The explained monitor on the live feed as a stream."""
+    base = folder or scratch_path(spark, "streams", "explained-monitor")
+    return _monitor(spark, root, base, ExplainedMonitor(), {"future_anomaly_rate": "double", "responsible_feature": "string"},
+                    S.TOPIC_FUTURE_ANOMALY, folder is None, with_forecast=True, with_top=True)
+
 
-    _run_stateful(spark, base, result, f"{base}/control", cschema, "event_time", per_batch=publish)
-    return spark.read.parquet(f"{base}/rows").select(*[f.name for f in out_fields])
-
-
-def rolling_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    fields = [
-        T.StructField("event_id", T.LongType()), T.StructField("asset_id", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()), T.StructField("anomaly", T.IntegerType()),
-        T.StructField("anomaly_rate", T.DoubleType()), T.StructField("maintenance_flag", T.IntegerType()),
-        T.StructField("dynamic_threshold", T.DoubleType()),
-    ]
-    return _monitor(spark, root, "rolling-monitor", False, "rolling", fields, [], S.TOPIC_ANOMALY)
-
-
-def explained_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    fields = [
-        T.StructField("event_id", T.LongType()), T.StructField("asset_id", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()), T.StructField("current_anomaly", T.IntegerType()),
-        T.StructField("future_anomaly_rate", T.DoubleType()), T.StructField("maintenance_flag", T.IntegerType()),
-        T.StructField("dynamic_threshold", T.DoubleType()), T.StructField("anomaly_rate_last_cache", T.DoubleType()),
-        T.StructField("responsible_feature", T.StringType()),
-    ]
-    return _monitor(spark, root, "explained-monitor", True, "explained", fields,
-                    ["future_anomaly_rate", "responsible_feature"], S.TOPIC_FUTURE_ANOMALY)
+def maintenance_alerts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Alerts of each asset: when the rolling monitor began and ceased to ask for
+    maintenance, how high the anomaly rate went, and the feature most responsible
+    for the first reading. A message is published when an alert is raised and
+    another when it is cleared."""
+    base = folder or scratch_path(spark, "streams", "maintenance-alerts")
+    events = _monitor(spark, root, base, MaintenanceAlerts(), {"responsible_feature": "string"}, S.TOPIC_ALERTS, folder is None,
+                      with_top=True)
+    return events.filter("event != 'raised'").drop("event")

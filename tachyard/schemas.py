@@ -68,6 +68,7 @@ TOPIC_CLEANED_COMPACT = "cleaned_combined_data"
 TOPIC_REMOTE = "remote_topic"
 TOPIC_ANOMALY = "anomaly_predictions"
 TOPIC_FUTURE_ANOMALY = "future_anomaly_predictions"
+TOPIC_ALERTS = "maintenance_alerts"
 
 PRESET_FULL = "full"
 PRESET_COMPACT = "compact"

@@ -1,266 +1,318 @@
-"""Keyed, event-time state for the streaming snapshot and monitor jobs.
-
-Each asset's rows are buffered in ``applyInPandasWithState`` and released
-in event-time order once the watermark has passed them (no earlier row can
-still arrive); rows later than the allowed lateness are dropped by Spark
-before they reach the state and are reported in the query progress
-(``numRowsDroppedByWatermark``). An event-time timeout re-invokes a key
-whose buffered rows became final without new input. State per asset is
-bounded by the lateness buffer and the statistics' own needs: the trailing
-window's rows, the distinct values of the expanding quantiles, and the last
-1,000 flags.
-
-Input streams carry a boolean ``_control`` column: a control row with a far
-future time marks the end of input (it advances the watermark so every
-buffered row is released) and produces no output.
+"""Streams whose results depend on the order of an asset's rows in event time.
+
+Rows wait in the state, by asset and ten-minute slot of event time, until the
+watermark has passed their slot: no earlier row can arrive any more. Then they
+go, in order, to a step that knows the asset's past: one-second snapshots, the
+rolling and the explained monitor, or maintenance alerts. A micro-batch reads
+and writes only the slots that its rows fall in, and the parts of a step's
+memory that they change. Rows that come later than the allowed lateness are
+dropped by Spark and counted in its progress reports.
+
+A query can stop at any time and go on from its checkpoint. What still waits
+then is read from the checkpoint with Spark's state reader and put through the
+same step, which gives the results that these rows will have if nothing else
+arrives; the state stays as it is.
 """
 
 from __future__ import annotations
 
-import json
-from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tachyard.operators.windows import ExpandingFence
-
-HOUR_MICROS = 3_600_000_000
-
-
-def _wm_micros(state) -> int:
-    return int(state.getCurrentWatermarkMs()) * 1000
-
-
-def _set_timeout(state, pending_min_micros: int | None) -> None:
-    if pending_min_micros is None:
-        return
-    wm_ms = int(state.getCurrentWatermarkMs())
-    target = max(wm_ms + 1, pending_min_micros // 1000 + 1)
-    state.setTimeoutTimestamp(target)
-
-
-# ---------------------------------------------------------------- snapshots
-
-SNAP_STATE = T.StructType([
-    T.StructField("last_tick", T.LongType()),
-    T.StructField("held", T.ArrayType(T.DoubleType())),
-    T.StructField("p_us", T.ArrayType(T.LongType())),
-    T.StructField("p_rid", T.ArrayType(T.LongType())),
-    T.StructField("p_sen", T.ArrayType(T.IntegerType())),
-    T.StructField("p_val", T.ArrayType(T.DoubleType())),
-])
-
-
-def snapshot_stream(readings: DataFrame, sensors: list[str], lateness: str = "2 hours",
-                    every_seconds: int = 1) -> DataFrame:
-    """Streaming snapshots per asset: ``asset_id, tick`` and one DOUBLE per
-    sensor, each tick emitted once when final. ``readings`` has
-    ``asset_id, ts, reading_id, sensor, value, _control``."""
-    idx = {s: i for i, s in enumerate(sensors)}
-    sensor_idx = F.create_map(*[x for s, i in idx.items() for x in (F.lit(s), F.lit(i))])[F.col("sensor")]
-    staged = (
-        readings.filter(F.col("_control") | (F.col("sensor").isin(sensors) & F.col("value").isNotNull()))
-        .withWatermark("ts", lateness)
-        .select("asset_id", "ts", "_control", F.unix_micros("ts").alias("us"),
-                F.coalesce(F.col("reading_id"), F.lit(0)).alias("rid"),
-                F.coalesce(sensor_idx, F.lit(-1)).cast("int").alias("sen"),
-                F.col("value").cast("double").alias("val"))
-    )
-    n_sen = len(sensors)
-    step = every_seconds * 1_000_000
-    out_schema = T.StructType(
-        [T.StructField("asset_id", T.LongType()), T.StructField("tick", T.TimestampType())]
-        + [T.StructField(s, T.DoubleType()) for s in sensors]
-    )
-
-    def fn(key, pdfs, state):
-        if key[0] is None:
-            for _ in pdfs:
-                pass
-            return
-        if state.exists:
-            st = state.get
-            last_tick = st[0]
-            held = np.array([np.nan if v is None else v for v in st[1]], dtype=float)
-            p_us, p_rid = list(st[2]), list(st[3])
-            p_sen, p_val = list(st[4]), list(st[5])
-        else:
-            last_tick, held = None, np.full(n_sen, np.nan)
-            p_us, p_rid, p_sen, p_val = [], [], [], []
-        for pdf in pdfs:
-            pdf = pdf[~pdf["_control"].astype(bool)]
-            if pdf.empty:
-                continue
-            p_us += pdf["us"].astype("int64").tolist()
-            p_rid += pdf["rid"].astype("int64").tolist()
-            p_sen += pdf["sen"].astype("int64").tolist()
-            p_val += pdf["val"].astype("float64").tolist()
-        wm = _wm_micros(state)
-        us = np.array(p_us, dtype=np.int64)
-        ticks = -((-us) // step) * every_seconds if len(us) else us
-        final = ticks * 1_000_000 < wm
-        out = None
-        if final.any():
-            t_ready = int(ticks[final].max())
-            use = ticks <= t_ready
-            start = (last_tick + every_seconds) if last_tick is not None else int(ticks[use].min())
-            if start <= t_ready:
-                r = pd.DataFrame({"tick": ticks[use], "us": us[use], "rid": np.array(p_rid)[use],
-                                  "sen": np.array(p_sen)[use], "val": np.array(p_val)[use]})
-                r = r.sort_values(["us", "rid"], kind="mergesort")
-                latest = r.groupby(["tick", "sen"], sort=False)["val"].last().unstack("sen")
-                grid = np.arange(start, t_ready + 1, every_seconds, dtype=np.int64)
-                mat = latest.reindex(index=grid, columns=range(n_sen))
-                mat = pd.concat([pd.DataFrame([held], columns=range(n_sen)), mat]).ffill().iloc[1:]
-                vals = mat.to_numpy(dtype=float)
-                held = vals[-1].copy()
-                out = pd.DataFrame(vals, columns=sensors)
-                out.insert(0, "tick", pd.to_datetime(grid, unit="s", utc=True))
-                out.insert(0, "asset_id", np.full(len(grid), key[0], dtype=np.int64))
-                last_tick = t_ready
-            keep = ~use
-            p_us = us[keep].tolist()
-            p_rid = np.array(p_rid, dtype=np.int64)[keep].tolist()
-            p_sen = np.array(p_sen, dtype=np.int64)[keep].tolist()
-            p_val = np.array(p_val, dtype=float)[keep].tolist()
-        state.update((last_tick, [None if np.isnan(v) else float(v) for v in held], p_us, p_rid, p_sen, p_val))
-        _set_timeout(state, int(min(p_us)) if p_us else None)
-        if out is not None and len(out):
-            yield out
-
-    return staged.groupBy("asset_id").applyInPandasWithState(
-        fn, out_schema, SNAP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-# ---------------------------------------------------------------- monitors
-
-def _monitor_state_schema(buffered: list[T.StructField]) -> T.StructType:
-    """Per-asset state: the buffered rows as one typed array per column, the
-    trailing window's times and flags, the expanding quartile state (JSON of
-    distinct values and counts) and the last flags."""
-    return T.StructType(
-        [T.StructField(f"b_{f.name}", T.ArrayType(f.dataType)) for f in buffered]
-        + [
-            T.StructField("win_us", T.ArrayType(T.LongType())),
-            T.StructField("win_flag", T.ArrayType(T.IntegerType())),
-            T.StructField("fence", T.StringType()),
-            T.StructField("recent", T.ArrayType(T.IntegerType())),
-        ]
-    )
-
-
-def monitor_stream(scored: DataFrame, time_col: str, seq: str, flag: str, passthrough: list[str],
-                   out_fields: list[T.StructField], lateness: str, mode: str,
-                   span_micros: int = 8 * HOUR_MICROS, recent_n: int = 1000,
-                   k_expanding: float = 3.0, k_recent: float = 1.5) -> DataFrame:
-    """Release each asset's scored rows in ``(time, seq)`` order once final
-    and compute, per row:
-
-    * ``mode="rolling"``: trailing-span ``anomaly_rate``, expanding
-      ``dynamic_threshold`` (0.3 for ten rows, then q3 + 3 IQR of all rates)
-      and ``maintenance_flag``;
-    * ``mode="explained"``: ``anomaly_rate_last_cache`` and
-      ``dynamic_threshold`` (q3 + 1.5 IQR of the last 1,000 flags) and
-      ``maintenance_flag`` comparing ``future_anomaly_rate`` with it.
-
-    ``scored`` carries ``asset_id``, ``time_col`` (TIMESTAMP), ``seq``,
-    ``flag``, the ``passthrough`` columns and ``_control``.
-    """
-    staged = scored.withWatermark(time_col, lateness).withColumn("_us", F.unix_micros(F.col(time_col)))
-    cols = ["asset_id", time_col, "_us", seq, flag] + passthrough
-    keep = [c for c in cols if c != time_col]
-    types = {f.name: f for f in staged.schema.fields}
-    state_schema = _monitor_state_schema([types[c] for c in keep])
-    nk = len(keep)
-    out_schema = T.StructType(out_fields)
-    out_names = [f.name for f in out_fields]
-    ts_fields = {f.name for f in out_fields if isinstance(f.dataType, T.TimestampType)}
-
-    def fn(key, pdfs, state):
-        if key[0] is None:
-            for _ in pdfs:
-                pass
-            return
-        if state.exists:
-            st = state.get
-            buf = pd.DataFrame({c: list(st[i] or []) for i, c in enumerate(keep)})
-            win_us, win_flag = list(st[nk]), list(st[nk + 1])
-            fence = ExpandingFence.from_arrays(json.loads(st[nk + 2]) if st[nk + 2] else None, k=k_expanding)
-            recent = list(st[nk + 3])
-        else:
-            buf = pd.DataFrame(columns=keep)
-            win_us, win_flag, recent = [], [], []
-            fence = ExpandingFence(k=k_expanding)
-        parts = [buf] if len(buf) else []
-        for pdf in pdfs:
-            pdf = pdf[~pdf["_control"].astype(bool)]
-            if not pdf.empty:
-                parts.append(pdf[keep])
-        buf = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=keep)
-        wm = _wm_micros(state)
-        out = None
-        if len(buf):
-            buf["_us"] = buf["_us"].astype("int64")
-            ready = buf["_us"] < wm
-            if ready.any():
-                rel = buf[ready].sort_values(["_us", seq], kind="mergesort")
-                buf = buf[~ready]
-                res = {n: [] for n in out_names}
-                wu, wf = deque(win_us), deque(win_flag)
-                ssum = int(sum(wf))
-                rq = deque(recent, maxlen=recent_n)
-                for r in rel.to_dict("records"):
-                    f = int(r[flag])
-                    t = int(r["_us"])
-                    if mode == "rolling":
-                        wu.append(t)
-                        wf.append(f)
-                        ssum += f
-                        while wu and wu[0] <= t - span_micros:
-                            wu.popleft()
-                            ssum -= wf.popleft()
-                        rate = ssum / len(wu)
-                        thr = fence.add(rate)
-                        extra = {"anomaly_rate": rate, "dynamic_threshold": thr,
-                                 "maintenance_flag": int(rate > thr)}
-                    else:
-                        rq.append(f)
-                        n = len(rq)
-                        ones = sum(rq)
-                        z = n - ones
-
-                        def q(p):
-                            return min(max(p * (n - 1) - z + 1, 0.0), 1.0)
-
-                        q1, q3 = q(0.25), q(0.75)
-                        thr = q3 + k_recent * (q3 - q1)
-                        extra = {"anomaly_rate_last_cache": ones / n, "dynamic_threshold": thr,
-                                 "maintenance_flag": int(r["future_anomaly_rate"] > thr),
-                                 "current_anomaly": f}
-                    for name in out_names:
-                        if name in extra:
-                            res[name].append(extra[name])
-                        elif name in ("timestamp", time_col):
-                            res[name].append(t)
-                        else:
-                            res[name].append(r[name])
-                win_us, win_flag, recent = list(wu), list(wf), list(rq)
-                out = pd.DataFrame(res)
-                for c in ts_fields:
-                    out[c] = pd.to_datetime(out[c].astype("int64"), unit="us", utc=True)
-        pending_min = int(buf["_us"].min()) if len(buf) else None
-        buffered = tuple([None if pd.isna(v) else v for v in buf[c].tolist()] for c in keep)
-        state.update(buffered + (win_us, win_flag, json.dumps(fence.to_arrays()), recent))
-        _set_timeout(state, pending_min)
-        if out is not None and len(out):
-            yield out
-
-    return staged.select(*cols, "_control").groupBy("asset_id").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StatefulProcessor
+
+from tachyard.operators.windows import HOUR_MICROS, ExpandingFence
+
+SLOT_MICROS = 600_000_000
+#: Rates are kept in so many parts, of which a micro-batch writes those that got new ones.
+RATE_PARTS = 256
+
+_PROVIDER = ("spark.sql.streaming.stateStore.providerClass",
+             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+@contextmanager
+def state_store(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which map state needs."""
+    before = spark.conf.get(*_PROVIDER[:1], None)
+    spark.conf.set(*_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PROVIDER[0]) if before is None else spark.conf.set(_PROVIDER[0], before)
+
+
+_TYPES = {"long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(),
+          "timestamp": T.TimestampType()}
+
+
+def _schema(columns: str) -> T.StructType:
+    """Like ``StructType.fromDDL``, which needs a session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in map(str.split, columns.split(", "))])
+
+
+def _times(micros: np.ndarray) -> pd.Series:
+    return pd.Series(pd.to_datetime(micros, unit="us", utc=True))
+
+
+# ---------------------------------------------------------------- steps
+# A step has its ``output`` schema, its ``memory`` (named maps from a number to
+# columns) and ``run``, which takes an asset's next rows in order and gives its
+# results. ``end`` gives what is still open after the last row.
+
+class Snapshots:
+    """One row per tick with the latest value of each sensor; null until a sensor reports."""
+
+    memory = {"held": "tick long, value array<double>"}
+
+    def __init__(self, sensors: list[str], every_seconds: int = 1):
+        self.sensors, self.every = sensors, every_seconds
+        self.output = _schema(", ".join(["asset_id long", "tick timestamp", *(f"{s} double" for s in sensors)]))
+
+    def run(self, asset: int, rows: pd.DataFrame, memory: dict) -> pd.DataFrame:
+        ticks = -(-rows["us"].to_numpy() // (self.every * 1_000_000)) * self.every
+        last, held = dict(memory["held"].items()).get(0, (None, [None] * len(self.sensors)))
+        grid = np.arange(ticks[0] if last is None else last + self.every, ticks[-1] + 1, self.every)
+        out = {"asset_id": np.full(len(grid), asset), "tick": _times(grid * 1_000_000)}
+        sensor, value, latest = rows["sensor"].to_numpy(), rows["value"].to_numpy(float), []
+        for k, name in enumerate(self.sensors):
+            own = np.flatnonzero(sensor == k)
+            known = np.append(np.nan if held[k] is None else held[k], value[own])
+            at = np.searchsorted(ticks[own], grid, "right")
+            # A NaN is a reading, a null is none: Arrow keeps them apart.
+            filled = pa.array(known[at], mask=(at == 0) if held[k] is None else None)
+            out[name] = pd.Series(filled, dtype=pd.ArrowDtype(pa.float64()))
+            latest.append(float(known[-1]) if len(own) or held[k] is not None else None)
+        memory["held"][0] = int(ticks[-1]), latest
+        return pd.DataFrame(out)
+
+    def end(self, asset: int, memory: dict) -> pd.DataFrame | None:
+        return None
+
+
+class RollingMonitor:
+    """Anomaly rate of the trailing hours, against an upper fence of all rates so far."""
+
+    memory = {"window": "us array<long>, flag array<long>", "rates": "rate array<double>, n array<long>"}
+    output = _schema("event_id long, asset_id long, timestamp timestamp, anomaly int, anomaly_rate double, "
+                                  "maintenance_flag int, dynamic_threshold double")
+
+    def __init__(self, span_micros: int = 8 * HOUR_MICROS, k: float = 3.0):
+        self.span, self.k = span_micros, k
+
+    def rates(self, rows: pd.DataFrame, window) -> np.ndarray:
+        now, flags = rows["us"].to_numpy(), rows["anomaly"].to_numpy(np.int64)
+        slots = sorted(window.items())
+        times = np.concatenate([np.array(us, np.int64) for _, (us, _) in slots] + [now])
+        total = np.concatenate([[0]] + [np.array(flag, np.int64) for _, (_, flag) in slots] + [flags]).cumsum()
+        after = np.arange(len(times) - len(now), len(times)) + 1
+        first = np.searchsorted(times, now - self.span, "right")
+        slot = (now - 1) // SLOT_MICROS  # the slots in which the rows waited, so each comes once
+        for s in np.unique(slot).tolist():
+            window[s] = now[slot == s].tolist(), flags[slot == s].tolist()
+        for s, _ in slots:
+            if (s + 1) * SLOT_MICROS <= now[-1] - self.span:
+                window.pop(s)
+        return (total[after] - total[first]) / (after - first)
+
+    def thresholds(self, rates: np.ndarray, seen) -> list[float]:
+        parts = {part: dict(zip(*pairs)) for part, pairs in seen.items()}
+        fence = ExpandingFence.of({rate: n for pairs in parts.values() for rate, n in pairs.items()}, self.k)
+        out = [fence.add(rate) for rate in rates.tolist()]
+        new = {}
+        for rate in rates.tolist():
+            part = new.setdefault(int(rate * RATE_PARTS), parts.get(int(rate * RATE_PARTS), {}))
+            part[rate] = part.get(rate, 0) + 1
+        for part, pairs in new.items():
+            seen[part] = list(pairs), list(pairs.values())
+        return out
+
+    def run(self, asset: int, rows: pd.DataFrame, memory: dict) -> pd.DataFrame:
+        rates = self.rates(rows, memory["window"])
+        threshold = np.array(self.thresholds(rates, memory["rates"]))
+        return pd.DataFrame({
+            "event_id": rows["event_id"], "asset_id": asset, "timestamp": _times(rows["us"].to_numpy()),
+            "anomaly": rows["anomaly"], "anomaly_rate": rates, "maintenance_flag": (rates > threshold).astype(int),
+            "dynamic_threshold": threshold})
+
+    def end(self, asset: int, memory: dict) -> pd.DataFrame | None:
+        return None
+
+
+class ExplainedMonitor:
+    """Forecast anomaly rate, against an upper fence of the asset's last flags."""
+
+    memory = {"recent": "flag array<long>"}
+    output = _schema(
+        "event_id long, asset_id long, timestamp timestamp, current_anomaly int, future_anomaly_rate double, "
+        "maintenance_flag int, dynamic_threshold double, anomaly_rate_last_cache double, responsible_feature string")
+
+    def __init__(self, recent: int = 1000, k: float = 1.5):
+        self.recent, self.k = recent, k
+
+    def run(self, asset: int, rows: pd.DataFrame, memory: dict) -> pd.DataFrame:
+        (before,) = dict(memory["recent"].items()).get(0, ([],))
+        flags = np.array([*before, *rows["anomaly"]], np.int64)
+        total = np.append(0, flags.cumsum())
+        after = np.arange(len(before), len(flags)) + 1
+        n = np.minimum(after, self.recent)
+        ones = total[after] - total[after - n]
+        q1, q3 = (np.clip(p * (n - 1) - (n - ones) + 1, 0.0, 1.0) for p in (0.25, 0.75))
+        threshold = q3 + self.k * (q3 - q1)
+        memory["recent"][0] = (flags[-self.recent:].tolist(),)
+        return pd.DataFrame({
+            "event_id": rows["event_id"], "asset_id": asset, "timestamp": _times(rows["us"].to_numpy()),
+            "current_anomaly": rows["anomaly"], "future_anomaly_rate": rows["future_anomaly_rate"],
+            "maintenance_flag": (rows["future_anomaly_rate"] > threshold).astype(int), "dynamic_threshold": threshold,
+            "anomaly_rate_last_cache": ones / n, "responsible_feature": rows["responsible_feature"]})
+
+    def end(self, asset: int, memory: dict) -> pd.DataFrame | None:
+        return None
+
+
+class MaintenanceAlerts(RollingMonitor):
+    """Turns the rolling monitor's flags into alerts: one event when an alert is raised and one when it is cleared.
+
+    An alert is an unbroken run of flagged rows. Its numbers are those of the whole run once it is cleared."""
+
+    _alert = "alert_no long, raised long, readings long, anomalies long, peak_rate double, responsible_feature string"
+    memory = RollingMonitor.memory | {"alert": _alert + ", active boolean"}
+    output = _schema(
+        "event string, asset_id long, alert_no long, raised_at timestamp, cleared_at timestamp, readings long, "
+        "anomalies long, peak_rate double, responsible_feature string")
+
+    def _event(self, event: str, asset: int, alert: list, cleared: int | None) -> tuple:
+        number, raised, *rest = alert[:6]
+        return (event, asset, number, raised, cleared, *rest)
+
+    def _table(self, events: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(events, columns=self.output.names)
+        for c in ("raised_at", "cleared_at"):
+            out[c] = pd.to_datetime(out[c].astype("Int64"), unit="us", utc=True)
+        return out
+
+    def run(self, asset: int, rows: pd.DataFrame, memory: dict) -> pd.DataFrame:
+        seen = super().run(asset, rows, memory)
+        alert = list(dict(memory["alert"].items()).get(0, (0, None, 0, 0, 0.0, None, False)))
+        events = []
+        for us, anomaly, flag, rate, feature in zip(rows["us"].tolist(), seen["anomaly"].tolist(), seen["maintenance_flag"].tolist(),
+                                                    seen["anomaly_rate"].tolist(), rows["responsible_feature"].tolist()):
+            if flag:
+                raised = not alert[6]
+                if raised:
+                    alert = [alert[0] + 1, us, 0, 0, rate, feature, True]
+                alert[2:5] = alert[2] + 1, alert[3] + anomaly, max(alert[4], rate)
+                if raised:
+                    events.append(self._event("raised", asset, alert, None))
+            elif alert[6]:
+                alert[6] = False
+                events.append(self._event("cleared", asset, alert, us))
+        memory["alert"][0] = tuple(alert)
+        return self._table(events)
+
+    def end(self, asset: int, memory: dict) -> pd.DataFrame | None:
+        alert = dict(memory["alert"].items()).get(0)
+        return self._table([self._event("open", asset, alert, None)]) if alert and alert[6] else None
+
+
+# ---------------------------------------------------------------- order in event time
+
+class _Memory:
+    """A map in the state, used like a dictionary with numbers as keys."""
+
+    def __init__(self, state):
+        self.state = state
+
+    def items(self) -> list[tuple]:
+        return [(key[0], tuple(value)) for key, value in self.state.iterator()]
+
+    def __setitem__(self, key: int, value: tuple) -> None:
+        self.state.updateValue((key,), value)
+
+    def pop(self, key: int) -> None:
+        self.state.removeKey((key,))
+
+
+def _ordered(slots: list[tuple], columns: list[str], seq: str) -> pd.DataFrame:
+    rows = pd.DataFrame({c: [x for slot in slots for x in slot[i]] for i, c in enumerate(columns)})
+    return rows.sort_values(["us", seq], kind="stable", ignore_index=True)
+
+
+class _InOrder(StatefulProcessor):
+    def __init__(self, step, columns: dict[str, str], seq: str):
+        self.step, self.columns, self.seq = step, columns, seq
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "slot long", ", ".join(f"{c} array<{t}>" for c, t in self.columns.items()))
+        self.memory = {name: _Memory(handle.getMapState(name, "slot long", schema)) for name, schema in self.step.memory.items()}
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        came = pd.concat(list(rows), ignore_index=True)
+        for slot, own in came.groupby((came["us"] - 1) // SLOT_MICROS):
+            new = not self.waiting.containsKey((int(slot),))
+            before = [[] for _ in self.columns] if new else self.waiting.getValue((int(slot),))
+            self.waiting.updateValue((int(slot),), tuple([*old, *own[c].tolist()] for old, c in zip(before, self.columns)))
+            if new:
+                self.handle.registerTimer((int(slot) + 1) * SLOT_MICROS // 1000 + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last = int(timerValues.getCurrentWatermarkInMs() * 1000 - 1) // SLOT_MICROS
+        ready = sorted(slot for (slot,) in self.waiting.keys() if slot < last)
+        if ready:
+            rows = _ordered([self.waiting.getValue((slot,)) for slot in ready], list(self.columns), self.seq)
+            for slot in ready:
+                self.waiting.removeKey((slot,))
+            out = self.step.run(key[0], rows, self.memory)
+            if len(out):
+                yield out
+
+    def close(self) -> None:
+        pass
+
+
+class OrderedStream:
+    """Puts each asset's rows through a step in the order of ``time`` and ``seq``.
+
+    ``columns`` are those that the step needs, besides the time, which it gets as
+    ``us``. Some devices' clocks run ahead, by a week even. ``arrival`` is the time
+    at which a row was received: until then, a row's own time makes no other row late."""
+
+    def __init__(self, step, time: str, arrival: str, seq: str, columns: dict[str, str], lateness: str):
+        self.step, self.time, self.arrival, self.seq, self.lateness = step, time, arrival, seq, lateness
+        self.columns = {"us": "long"} | columns
+
+    def results(self, rows: DataFrame) -> DataFrame:
+        """The results of all rows that are final, as a stream."""
+        return (rows.withColumn("us", F.unix_micros(self.time)).withColumn("clock", F.least(self.time, self.arrival))
+                .withWatermark("clock", self.lateness).select("asset_id", "clock", *self.columns).groupBy("asset_id")
+                .transformWithStateInPandas(_InOrder(self.step, self.columns, self.seq), self.step.output, "Append", "EventTime"))
+
+    def waiting(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The results of the rows that wait in a stopped query's state, as if nothing else came."""
+        step, columns, seq = self.step, self.columns, self.seq
+        names = ["waiting", *step.memory]
+        parts = [spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+                 .groupBy(F.col("key.asset_id").alias("asset_id"))
+                 .agg(F.collect_list(F.struct("user_map_key.slot", "user_map_value")).alias(name)) for name in names]
+        schema = to_arrow_schema(step.output)
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                maps = {n: {x["slot"]: tuple(x["user_map_value"].values()) for x in row[n] or []} for n in names}
+                slots = [slot for _, slot in sorted(maps["waiting"].items())]
+                found = [step.run(row["asset_id"], _ordered(slots, list(columns), seq), maps)] if slots else []
+                for out in (*found, step.end(row["asset_id"], maps)):
+                    if out is not None and len(out):
+                        yield pa.RecordBatch.from_pandas(out, schema, preserve_index=False)
+
+        return reduce(lambda a, b: a.join(b, "asset_id", "full"), parts).mapInArrow(finish, step.output)

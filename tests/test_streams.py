@@ -6,6 +6,8 @@ The split copies of the small tables are written to a fresh temporary folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -21,19 +23,24 @@ from tachyard.plans import telemetry as TE
 from tachyard.sources.topics import MAX_FILES_CONF
 from tests.compare import rows_of
 
+STREAMED = ("channel_readings", "frame_messages", "live_feed")
 TABLES = ["sensor_catalog", "channel_readings", "frame_messages", "compressor_history", "failure_windows",
           "live_feed"]
 
 
+def deliver(source, root, parts):
+    """Write the given quarters of the streamed tables; the others come whole with the first."""
+    for t in TABLES:
+        table = pq.read_table(os.path.join(source, f"{t}.parquet"))
+        step = -(-table.num_rows // 4) if t in STREAMED else table.num_rows
+        for i in parts if t in STREAMED else set(parts) & {0}:
+            pq.write_table(table.slice(i * step, step), os.path.join(root, f"{t}-{i:03d}.parquet"))
+
+
 @pytest.fixture(scope="module")
 def split_root(sf001):
     out = tempfile.mkdtemp(prefix="tachyard-split-")
-    for t in TABLES:
-        table = pq.read_table(os.path.join(sf001, f"{t}.parquet"))
-        parts = 4 if t in ("channel_readings", "frame_messages", "live_feed") else 1
-        step = -(-table.num_rows // parts)
-        for i in range(parts):
-            pq.write_table(table.slice(i * step, step), os.path.join(out, f"{t}-{i:03d}.parquet"))
+    deliver(sf001, out, range(4))
     return out
 
 
@@ -103,3 +110,87 @@ def test_forecast_stream_equals_batch(spark, split_root, small_batches):
     cols = ["event_id", "asset_id", "timestamp", "current_anomaly", "future_anomaly_rate", "maintenance_flag",
             "dynamic_threshold"]
     _same(ST.forecast_monitor_stream(spark, split_root), MO.forecast_monitor(spark, split_root), cols)
+
+
+def plain_alerts(rows, features):
+    """Alerts of rows in each asset's order, by going through them once."""
+    out, number, active = [], {}, {}
+    for r in rows:
+        a = r["asset_id"]
+        if r["maintenance_flag"]:
+            if a not in active:
+                number[a] = number.get(a, 0) + 1
+                active[a] = [a, number[a], r["timestamp"], None, 0, 0, 0.0, features[r["event_id"]]]
+                out.append(active[a])
+            active[a][4:7] = active[a][4] + 1, active[a][5] + r["anomaly"], max(active[a][6], r["anomaly_rate"])
+        elif a in active:
+            active.pop(a)[3] = r["timestamp"]
+    return sorted(map(tuple, out), key=lambda r: r[:2])
+
+
+def test_alerts_and_their_messages(spark, split_root, small_batches, tmp_path):
+    folder = str(tmp_path)
+    got = ST.maintenance_alerts(spark, split_root, folder).orderBy("asset_id", "alert_no").collect()
+    rows = MO.rolling_monitor(spark, split_root).orderBy("asset_id", "timestamp", "event_id").collect()
+    features = {r["event_id"]: r["responsible_feature"] for r in MO.explained_monitor(spark, split_root).collect()}
+    want = plain_alerts(rows, features)
+    assert want and [tuple(r) for r in got] == want
+    events = [json.loads(r["value"]) for r in spark.read.parquet(f"{folder}/topic").collect()]
+    kinds = {(e["event"], e["asset_id"], e["alert_no"]) for e in events}
+    assert len(kinds) == len(events) and all(e[0] in ("raised", "cleared") for e in kinds)
+    assert {e[1:] for e in kinds if e[0] == "cleared"} <= {e[1:] for e in kinds if e[0] == "raised"}
+
+
+RESUMED = {
+    "snapshots": (ST.snapshot_stream, CH.snapshot_channels, ["asset_id", "tick", *S.FULL_SENSORS]),
+    "rolling": (ST.rolling_monitor_stream, MO.rolling_monitor, [
+        "event_id", "asset_id", "timestamp", "anomaly", "anomaly_rate", "maintenance_flag", "dynamic_threshold"]),
+    "explained": (ST.explained_monitor_stream, MO.explained_monitor, [
+        "event_id", "asset_id", "timestamp", "current_anomaly", "future_anomaly_rate", "maintenance_flag",
+        "dynamic_threshold", "anomaly_rate_last_cache", "responsible_feature"]),
+}
+
+
+@pytest.mark.parametrize("name", RESUMED)
+def test_stopped_job_goes_on_with_new_input(spark, sf001, tmp_path, name):
+    job, batch, cols = RESUMED[name]
+    root, folder = tmp_path / "tables", str(tmp_path / "job")
+    root.mkdir()
+    deliver(sf001, root, range(2))
+    _same(job(spark, str(root), folder), batch(spark, str(root)), cols)
+    deliver(sf001, root, range(2, 4))
+    _same(job(spark, str(root), folder), batch(spark, str(root)), cols)
+
+
+def test_published_snapshots_resume(spark, sf001, tmp_path):
+    root, folder = tmp_path / "tables", str(tmp_path / "job")
+    root.mkdir()
+    deliver(sf001, root, range(2))
+    ST.publish_channel_snapshots(spark, str(root), folder)
+    deliver(sf001, root, range(2, 4))
+    out = ST.publish_channel_snapshots(spark, str(root), folder)
+    ticks = CH.snapshot_channels(spark, str(root)).select("asset_id", "tick")
+    assert out.count() == ticks.count() == out.join(ticks, ["asset_id", "tick"]).count()
+
+
+def test_forecast_messages_hold_the_results(spark, split_root, small_batches, tmp_path):
+    out = ST.forecast_monitor_stream(spark, split_root, str(tmp_path))
+    sent = [json.loads(r["value"]) for r in spark.read.parquet(f"{tmp_path}/predictions").collect()]
+    assert len(sent) == out.count()
+    assert set(out.columns) <= set(sent[0])
+
+
+def test_nan_reading_is_a_reading(spark, tmp_path):
+    """Invented readings: a NaN replaces the value before it, a null does not."""
+    at = [dt.datetime(2024, 1, 10, 6, 0, k) for k in range(5)]
+    rows = [(1, 5, "pressure", at[0], 8.5, at[0]), (2, 5, "pressure", at[1], float("nan"), at[1]),
+            (3, 5, "pressure", at[2], None, at[2]), (4, 5, "humidity", at[3], 40.0, at[3])]
+    readings = spark.createDataFrame(rows, S.channel_reading_schema().fieldNames()).to(S.channel_reading_schema())
+    readings.coalesce(1).write.parquet(str(tmp_path / "channel_readings.parquet"))
+    catalog = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "sensor_catalog.parquet")
+    pq.write_table(pq.read_table(catalog), tmp_path / "sensor_catalog.parquet")
+    order = lambda df: [str(tuple(r)) for r in df.orderBy("tick").select("tick", "pressure", "humidity", "vibration").collect()]
+    got = order(ST.snapshot_stream(spark, str(tmp_path)))
+    assert got == order(CH.snapshot_channels(spark, str(tmp_path))) and sum("nan" in r for r in got) == 3
+    sent = ST.publish_channel_snapshots(spark, str(tmp_path)).orderBy("tick").collect()
+    assert [json.loads(r["value"])["pressure"] for r in sent] == [8.5, None, None, None]
