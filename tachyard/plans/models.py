@@ -278,8 +278,8 @@ def scored_live(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_monitor(spark: SparkSession, root: str) -> DataFrame:
     s = scored_live(spark, root)
-    r = W.trailing_rate(s, "anomaly", ["asset_id"], "event_time", "event_id")
-    t = W.expanding_threshold(r, "anomaly_rate", ["asset_id"], "event_time", "event_id")
+    r = W.trailing_rate(s, "anomaly", ["asset_id"], "event_time", "event_id", count_out="in_span")
+    t = W.expanding_threshold(r, "anomaly_rate", ["asset_id"], "event_time", ["event_id", "in_span"])
     return t.select(
         "event_id", "asset_id", F.col("event_time").alias("timestamp"), "anomaly", "anomaly_rate",
         maintenance_flag("anomaly_rate", "dynamic_threshold").alias("maintenance_flag"), "dynamic_threshold",

@@ -45,8 +45,8 @@ def trailing_anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def expanding_threshold(spark: SparkSession, root: str) -> DataFrame:
     f = hot_oil_flags(spark, root)
-    r = W.trailing_rate(f, "anomaly", ["asset_id"], "event_time", "event_id")
-    return W.expanding_threshold(r, "anomaly_rate", ["asset_id"], "event_time", "event_id").select(
+    r = W.trailing_rate(f, "anomaly", ["asset_id"], "event_time", "event_id", count_out="in_span")
+    return W.expanding_threshold(r, "anomaly_rate", ["asset_id"], "event_time", ["event_id", "in_span"]).select(
         "event_id", "asset_id", "event_time", "anomaly", "anomaly_rate", "dynamic_threshold"
     )
 
@@ -67,8 +67,8 @@ def recent_flag_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_alarm(flags: DataFrame, keys: list[str], ts: str, seq: str, flag: str = "anomaly") -> DataFrame:
     """Trailing 8-hour rate, expanding threshold and maintenance flag."""
-    r = W.trailing_rate(flags, flag, keys, ts, seq)
-    t = W.expanding_threshold(r, "anomaly_rate", keys, ts, seq)
+    r = W.trailing_rate(flags, flag, keys, ts, seq, count_out="in_span")
+    t = W.expanding_threshold(r, "anomaly_rate", keys, ts, [seq, "in_span"]).drop("in_span")
     return t.withColumn("maintenance_flag", maintenance_flag("anomaly_rate", "dynamic_threshold"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -273,3 +274,20 @@ def test_points_shape(spark):
     assert p.tags == {"source": "spark", "asset_id": "7"} and p.fields == {"pressure": 8.5}
     assert math.isclose(p.fields["pressure"], 8.5)
 
+
+
+def test_expanding_threshold_in_blocks_equals_one_pass(spark):
+    """Blocks give the same thresholds as one pass over each key, with many equal rates and drifting ones."""
+    rng = random.Random(3)
+    rows = []
+    for key, n in ((1, 400), (2, 5), (3, 61)):
+        rates = [rng.choice([0.0, 0.0, 0.25, rng.random() * (i + 1) / n]) for i in range(n)]
+        rows += [(key, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i // 2), i, r) for i, r in enumerate(rates)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp, seq long, rate double").repartition(5)
+    want = {}
+    fences = {}
+    for key, _, seq, r in rows:
+        want[key, seq] = fences.setdefault(key, W.ExpandingFence()).add(r)
+    for block_rows in (7, 60, 1 << 17):
+        got = W.expanding_threshold(df, "rate", ["k"], "ts", "seq", block_rows=block_rows).collect()
+        assert {(r["k"], r["seq"]): r["dynamic_threshold"] for r in got} == want
