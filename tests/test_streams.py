@@ -11,6 +11,8 @@ import json
 import os
 import tempfile
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -28,10 +30,20 @@ TABLES = ["sensor_catalog", "channel_readings", "frame_messages", "compressor_hi
           "live_feed"]
 
 
+def in_time(table):
+    """The live feed without copies that come later than the streams allow: whether
+    those are dropped depends on the micro-batches."""
+    sent = pd.to_datetime(table["sent_at"].to_pandas(), utc=True, errors="coerce", format="ISO8601")
+    arrived = pd.to_datetime(table["arrived_at"].to_pandas(), utc=True)
+    clock = sent.where(sent < arrived, arrived)
+    return table.filter(pa.array(clock.cummax() - clock < pd.Timedelta(hours=12, minutes=30)))
+
+
 def deliver(source, root, parts):
     """Write the given quarters of the streamed tables; the others come whole with the first."""
     for t in TABLES:
         table = pq.read_table(os.path.join(source, f"{t}.parquet"))
+        table = in_time(table) if t == "live_feed" else table
         step = -(-table.num_rows // 4) if t in STREAMED else table.num_rows
         for i in parts if t in STREAMED else set(parts) & {0}:
             pq.write_table(table.slice(i * step, step), os.path.join(root, f"{t}-{i:03d}.parquet"))
