@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tachyard.operators.quantiles import percentiles
+
 
 def _long(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
@@ -34,11 +36,12 @@ def profile(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, cols: list[str], approx: bool = False) -> DataFrame:
     """count, mean, sample deviation, min, linear quartiles and max per column."""
+    exact = {} if approx else percentiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
         q = (F.percentile_approx(x, [0.25, 0.5, 0.75], 10000) if approx
-             else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+             else F.array(*(F.lit(v).cast("double") for v in exact[c] or [None] * 3)))
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"mean{i}"),
@@ -90,21 +93,14 @@ def class_counts(df: DataFrame, label: str = "status") -> DataFrame:
 
 def quartiles(df: DataFrame, cols: list[str], approx: bool = False,
               accuracy: int = 10000) -> dict[str, tuple[float | None, float | None]]:
-    """``{col: (q1, q3)}``: exact linear quartiles (``percentile`` keeps one
-    counter per distinct value, merged map-side), or ``percentile_approx``
+    """``{col: (q1, q3)}``: exact linear quartiles, or ``percentile_approx``
     values that occur in the column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        if approx:
-            aggs.append(F.percentile_approx(F.col(c), [0.25, 0.75], accuracy).alias(f"q{i}"))
-        else:
-            aggs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}"))
-    row = df.agg(*aggs).collect()[0]
-    out = {}
-    for i, c in enumerate(cols):
-        q = row[f"q{i}"]
-        out[c] = (None, None) if q is None else (float(q[0]), float(q[1]))
-    return out
+    if approx:
+        row = df.agg(*(F.percentile_approx(F.col(c), [0.25, 0.75], accuracy) for c in cols)).first()
+        found = dict(zip(cols, row))
+    else:
+        found = percentiles(df, cols, [0.25, 0.75])
+    return {c: (None, None) if q is None else (float(q[0]), float(q[1])) for c, q in found.items()}
 
 
 def fences(q1: float | None, q3: float | None, k: float = 1.5) -> tuple[float | None, float | None]:

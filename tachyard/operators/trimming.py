@@ -20,20 +20,24 @@ from pyspark.sql import functions as F
 
 from tachyard.operators.materialize import materialize
 from tachyard.operators.profile import fences
+from tachyard.operators.quantiles import SINGLE_PASS_ROWS, percentiles
 
 
-def _column_stats(base: DataFrame, keep: Column, cols: list[str], approx: bool) -> dict:
+def _column_stats(base: DataFrame, keep: Column, cols: list[str], approx: bool, rows: int) -> dict:
     """Quartiles, minimum and maximum of each column over the kept rows, in
-    one aggregation."""
+    one aggregation where ``rows``, the size of the table, allows it."""
+    kept = base.filter(keep)
+    single = approx or rows <= SINGLE_PASS_ROWS
+    exact = {} if single else percentiles(kept, cols, [0.25, 0.75], rows)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c)
-        q = F.percentile_approx(x, [0.25, 0.75], 10000) if approx else F.percentile(
-            x, F.array(F.lit(0.25), F.lit(0.75))
-        )
-        aggs += [q.alias(f"q{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    row = base.filter(keep).agg(*aggs).collect()[0]
-    return {c: (row[f"q{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
+        if single:
+            aggs.append((F.percentile_approx(x, [0.25, 0.75], 10000) if approx else F.percentile(
+                x, F.array(F.lit(0.25), F.lit(0.75)))).alias(f"q{i}"))
+        aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = kept.agg(*aggs).first()
+    return {c: (row[f"q{i}"] if single else exact[c], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
 
 
 def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int = 5,
@@ -44,6 +48,7 @@ def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int =
     the number of passes.
     """
     base = materialize(df, "trim-input") if write_input else df
+    rows = base.count()
     keep: Column = F.lit(True)
     log: list[dict] = []
     stats: dict = {}
@@ -51,7 +56,7 @@ def trim_outliers(df: DataFrame, cols: list[str], k: float = 1.5, passes: int =
         changed = False
         for i, c in enumerate(cols):
             if c not in stats:
-                stats |= _column_stats(base, keep, cols[i:], approx)
+                stats |= _column_stats(base, keep, cols[i:], approx, rows)
             q, lo, hi = stats[c]
             if q is None:
                 continue

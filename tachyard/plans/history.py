@@ -14,6 +14,7 @@ from tachyard import schemas as S
 from tachyard.functions.timeparse import days_between, parse_live_time
 from tachyard.operators import history as H
 from tachyard.operators import profile as P
+from tachyard.operators.drift import distribution_distance
 from tachyard.operators.intervals import interval_join, valid_intervals
 from tachyard.operators.materialize import materialize
 from tachyard.operators.sampling import split_train_test, undersample
@@ -116,18 +117,18 @@ def feature_by_label_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    lab = labelled_history(spark, root)
+    lab = labelled_history(spark, root).select("row_index", "asset_id", "status")
     return undersample(lab, "status", ["row_index"], seed=seed).select("row_index", "asset_id", "status")
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    lab = labelled_history(spark, root)
-    return split_train_test(lab, ["row_index"], 0.2, seed).select("row_index", "split")
+    rows = history_rows(spark, root).select("row_index")
+    return split_train_test(rows, ["row_index"], 0.2, seed).select("row_index", "split")
 
 
 def validation_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    lab = labelled_history(spark, root)
-    return split_train_test(lab, ["row_index"], 0.2, seed, validation=0.2).select("row_index", "split")
+    rows = history_rows(spark, root).select("row_index")
+    return split_train_test(rows, ["row_index"], 0.2, seed, validation=0.2).select("row_index", "split")
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -204,6 +205,15 @@ def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each asset's live readings have moved from its history, per signal:
+    the reason to train the models anew. Copies of a row count once."""
+    history = TB.compressor_history(spark, root).dropDuplicates(["row_index"])
+    live = TB.live_feed(spark, root).dropDuplicates(["event_id"])
+    return distribution_distance(history, live, "asset_id", S.MODEL_SIGNALS).withColumnsRenamed(
+        {"before_values": "history_values", "after_values": "live_values"})
+
+
 def failure_window_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct window: validity and the history and live rows of its
     asset inside it (each overlapping window counts its own rows)."""
@@ -340,3 +350,23 @@ FAILURE_WINDOW_COVERAGE_SQL = (
     "CASE WHEN valid THEN (SELECT count(*) FROM l WHERE l.asset_id = w.asset_id AND l.ts BETWEEN w.s AND w.e) "
     "ELSE 0 END AS live_rows FROM w"
 )
+
+# NaN is told by its text: DuckDB takes comparisons with NaN for false where a file's
+# statistics, which leave NaN out, seem to rule it out.
+_READINGS_SQL = " UNION ALL ".join(
+    f"SELECT asset_id, '{c}' AS signal, CASE WHEN {c}::VARCHAR <> 'nan' THEN {c} END AS x, {side} AS live "
+    f"FROM (SELECT DISTINCT ON ({key}) * FROM {table})"
+    for c in _SIGNALS for table, key, side in [("compressor_history", "row_index", 0), ("live_feed", "event_id", 1)]
+)
+
+FEATURE_DRIFT_SQL = (
+    "WITH r AS (" + _READINGS_SQL + "), "
+    "n AS (SELECT asset_id, signal, count(x) FILTER (live = 0) AS h, count(x) FILTER (live = 1) AS l FROM r GROUP BY ALL), "
+    "c AS (SELECT asset_id, signal, x, count(*) FILTER (live = 0) AS h, count(*) FILTER (live = 1) AS l "
+    "FROM r WHERE x IS NOT NULL GROUP BY ALL), "
+    "s AS (SELECT asset_id, signal, sum(h) OVER w AS h, sum(l) OVER w AS l FROM c "
+    "WINDOW w AS (PARTITION BY asset_id, signal ORDER BY x)) "
+    "SELECT n.asset_id, n.signal, n.h AS history_values, n.l AS live_values, "
+    "max(CASE WHEN n.h > 0 AND n.l > 0 THEN abs(s.h / n.h - s.l / n.l) END) AS distance "
+    "FROM n LEFT JOIN s USING (asset_id, signal) GROUP BY n.asset_id, n.signal, n.h, n.l"
+)
