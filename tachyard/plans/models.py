@@ -22,6 +22,7 @@ from tachyard.models.artifact import Artifact, load_artifact, save_artifact
 from tachyard.models.forecast import forecast, perturb
 from tachyard.models.scalers import fit_minmax, fit_standard
 from tachyard.models.treeshap import explain, read_trees, top_feature
+from tachyard.models.walkforward import walk_forward
 from tachyard.operators import history as H
 from tachyard.operators import live as LV
 from tachyard.operators import metrics as MT
@@ -212,6 +213,18 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return rep.select("model", F.col("label").cast("int").alias("label"), "precision", "recall", "f1", "support")
 
 
+def walk_forward_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """The boosted trees fitted anew for each month of the history, on earlier months
+    only, and tested on that month. Copies of a row count once; outliers stay."""
+    h = HP.history_rows(spark, root)
+    origin = H.time_origin(h)
+    labelled = H.label_history(h.dropDuplicates(["row_index"]), TB.failure_windows(spark, root))
+    rows = H.add_days_since(H.round_binary(H.drop_incomplete(labelled)), origin, out=S.TIME_FEATURE + "_days").select(
+        "row_index", F.trunc("timestamp", "month").alias("month"), F.col(S.TIME_FEATURE + "_days").alias(S.TIME_FEATURE),
+        *S.MODEL_SIGNALS, "status")
+    return walk_forward(rows, "month", MONITOR_MODEL, origin, ["row_index"], seed=SEED)
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
