@@ -26,6 +26,7 @@ from tachyard.models import training as TR
 from tachyard.models.forecast import forecast
 from tachyard.models.treeshap import explain, read_trees
 from tachyard.operators import live as LV
+from tachyard.operators.dashboard import fleet_intervals, forecast_messages
 from tachyard.operators.frames import to_points
 from tachyard.operators.materialize import materialize
 from tachyard.plans import models as MP
@@ -33,6 +34,7 @@ from tachyard.session import path_exists, scratch_path
 from tachyard.sources import tables as TB
 from tachyard.sources.points import PointTable
 from tachyard.sources.topics import (
+    TOPIC_RECORD_SCHEMA,
     read_folder_stream,
     read_table_stream,
     read_topic,
@@ -331,6 +333,17 @@ def forecast_monitor_stream(spark: SparkSession, root: str, folder: str | None =
         "dynamic_threshold")
 
 
+def fleet_dashboard(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What the fleet dashboard shows: per asset and ten minutes, the stored sensor
+    points beside the published forecasts. Runs the jobs that feed both, then reads
+    their outputs back."""
+    base = folder or scratch_path(spark, "streams", "fleet-dashboard")
+    points = point_store_upsert(spark, root, f"{base}/cleaning")
+    forecast_monitor_stream(spark, root, f"{base}/forecast")
+    published = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{base}/forecast/predictions")
+    return fleet_intervals(points, forecast_messages(published))
+
+
 def _monitor(spark: SparkSession, root: str, base: str, step, columns: dict[str, str], topic: str, ended: bool,
              with_forecast: bool = False, with_top: bool = False) -> DataFrame:
     """Score the live feed and put it through a monitor side by side, publishing each result."""
