@@ -1,17 +1,18 @@
 """Exact top-k search by inner product over whole numbers, pruned by MaxScore.
 
-The dimensions of a query are its terms. Within a shard of vectors each term
-has a highest possible contribution. Terms are traversed for all vectors from
-the widest range of contributions on; once the rest together cannot lift an
-unseen vector over the current k-th score, they are non-essential and are only
-probed for the vectors that still compete. The shards' results are merged.
+The dimensions of a query are its terms, and each has a least and a greatest
+contribution within a shard of vectors. Against the k-th score found so far,
+terms split in two: those whose contributions together cannot lift a vector over
+it from its least score are non-essential. A block of vectors is scored on the
+essential terms; the others are only probed for vectors that still compete. Each
+block may raise the k-th score and so move terms to the non-essential side. The
+shards' results are merged.
 
 Vectors and queries meet in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tachyard.llm.tables import read
 
 SHARD_ROWS, QUERY_ROWS = 16_384, 1024
-#: Vectors scored in full first, which gives a k-th score to beat.
-SEED_ROWS = 512
+#: Vectors scored between two updates of the score to beat, and terms probed between two looks at who competes.
+BLOCK_ROWS, PROBED_TERMS = 2048, 4
 
 
 def top_of_shard(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np.ndarray, k: int,
@@ -31,24 +32,32 @@ def top_of_shard(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np
     ``postings`` holds one row of values per term; ``low`` and ``high`` are
     their least and greatest.
     """
-    seed = query @ postings[:, :SEED_ROWS]
-    seed = seed[ids[:SEED_ROWS] != query_id]
-    bar = np.partition(seed, -k)[-k] if len(seed) >= k else np.iinfo(np.int64).min
     ends = np.stack([query * low, query * high])
-    order = np.argsort(ends[0].clip(None, ends[1]) - ends.max(axis=0), kind="stable")
-    most = ends.max(axis=0)[order]
-    rest = np.append(np.cumsum(most[::-1])[::-1], 0)  # what terms from here on can still add
-    at = np.flatnonzero(ids != query_id)
-    score = np.zeros(len(at), np.int64)
-    whole = len(at) == len(ids)
-    for n, term in enumerate(order.tolist()):
-        score += query[term] * (postings[term] if whole else postings[term, at])
-        if n % 4 == 3:
-            compete = score + rest[n + 1] >= bar
-            if not compete.all():
-                at, score, whole = at[compete], score[compete], False
-    best = np.lexsort((ids[at], -score))[:k]
-    return [(int(score[i]), int(ids[at[i]])) for i in best]
+    least, most = ends.min(axis=0), ends.max(axis=0)
+    order = np.argsort(least - most, kind="stable")
+    rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)  # the most that terms from here on can add
+    gain = np.append(np.cumsum((most - least)[order][::-1])[::-1], 0)
+    scores, found = np.empty(0, np.int64), np.empty(0, np.int64)
+    for start in range(0, len(ids), BLOCK_ROWS):
+        block = slice(start, start + BLOCK_ROWS)
+        at = start + np.flatnonzero(ids[block] != query_id)
+        bar = scores.min() if len(scores) == k else None
+        essential = len(order) if bar is None else int(np.count_nonzero(least.sum() + gain[:-1] >= bar))
+        score = np.zeros(min(BLOCK_ROWS, len(ids) - start), np.int64)
+        for term in order[:essential]:
+            score += query[term] * postings[term, block]
+        score = score[at - start]
+        for n in range(essential, len(order), PROBED_TERMS):
+            compete = score + rest[n] >= bar
+            at, score = at[compete], score[compete]
+            if not len(at):
+                break
+            for term in order[n:n + PROBED_TERMS]:
+                score += query[term] * postings[term, at]
+        scores, found = np.append(scores, score), np.append(found, ids[at])
+        best = np.lexsort((found, -scores))[:k]
+        scores, found = scores[best], found[best]
+    return list(zip(scores.tolist(), found.tolist()))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -81,8 +90,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers;
     shorter arrays count as ending in zeros. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and a
-    query has fewer rows if there are fewer vectors. Other columns are ignored.
+    query has fewer rows if there are fewer vectors. Rows without an id or a vector,
+    or with a null component, take no part. Rows repeated under one ``vec_id`` are
+    each a candidate, but not for their own id; repeated queries share one answer.
+    Other columns are ignored.
     """
+    whole = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    queries, vectors = queries.filter(whole).dropDuplicates(["vec_id"]), vectors.filter(whole)
     shards = 1 + vectors.count() // SHARD_ROWS
     blocks = 1 + queries.count() // QUERY_ROWS
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -15,7 +15,7 @@ from tachyard.llm import vector_search as V
 def test_equals_all_pairs(spark, monkeypatch, rows, spread):
     monkeypatch.setattr(V, "SHARD_ROWS", 250)
     monkeypatch.setattr(V, "QUERY_ROWS", 10)
-    monkeypatch.setattr(V, "SEED_ROWS", 20)
+    monkeypatch.setattr(V, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(rows + spread)
     x = rng.integers(-spread, spread, (rows, 12))
     x[rows // 2:] = x[0]  # many equal vectors
@@ -31,6 +31,13 @@ def test_equals_all_pairs(spark, monkeypatch, rows, spread):
     assert V.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_rows_without_whole_vectors_take_no_part(spark):
+    rows = [(1, [2, 1]), (1, [2, 1]), (2, [1, 1]), (2, [1, 1]), (3, None), (4, [None, 9]), (None, [9, 9]), (5, [])]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert sorted(tuple(r) for r in V.nearest(df.filter("vec_id in (1, 3, 4)"), df).collect()) == [
+        (1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 5, 0)]
+
+
 def test_whole_numbers(spark):
     odd = [[0.5, -0.001], None, [None, 1.0], [math.nan], [math.inf], []]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(odd)], "i int, v array<float>")
