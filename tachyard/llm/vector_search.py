@@ -22,7 +22,7 @@ from tachyard.llm.tables import read
 
 SHARD_ROWS, QUERY_ROWS = 16_384, 1024
 #: Vectors scored between two updates of the score to beat, and terms probed between two looks at who competes.
-BLOCK_ROWS, PROBED_TERMS = 2048, 4
+BLOCK_ROWS, PROBED_TERMS = 2048, 16
 
 
 def top_of_shard(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np.ndarray, k: int,
@@ -37,27 +37,32 @@ def top_of_shard(ids: np.ndarray, postings: np.ndarray, query_id: int, query: np
     order = np.argsort(least - most, kind="stable")
     rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)  # the most that terms from here on can add
     gain = np.append(np.cumsum((most - least)[order][::-1])[::-1], 0)
-    scores, found = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def of_block(terms: np.ndarray, block: slice) -> np.ndarray:
+        wanted = np.zeros_like(query)
+        wanted[terms] = query[terms]
+        return wanted @ postings[:, block]
+
+    scores, found = np.empty(0, postings.dtype), np.empty(0, np.int64)
     for start in range(0, len(ids), BLOCK_ROWS):
         block = slice(start, start + BLOCK_ROWS)
         at = start + np.flatnonzero(ids[block] != query_id)
         bar = scores.min() if len(scores) == k else None
         essential = len(order) if bar is None else int(np.count_nonzero(least.sum() + gain[:-1] >= bar))
-        score = np.zeros(min(BLOCK_ROWS, len(ids) - start), np.int64)
-        for term in order[:essential]:
-            score += query[term] * postings[term, block]
-        score = score[at - start]
+        score = of_block(order[:essential], block)[at - start]
         for n in range(essential, len(order), PROBED_TERMS):
             compete = score + rest[n] >= bar
             at, score = at[compete], score[compete]
             if not len(at):
                 break
-            for term in order[n:n + PROBED_TERMS]:
-                score += query[term] * postings[term, at]
+            terms = order[n:n + PROBED_TERMS]
+            # Picking vectors out costs more than scoring the block while many compete.
+            score = score + (of_block(terms, block)[at - start] if 4 * len(at) > BLOCK_ROWS
+                             else query[terms] @ postings[terms[:, None], at])
         scores, found = np.append(scores, score), np.append(found, ids[at])
         best = np.lexsort((found, -scores))[:k]
         scores, found = scores[best], found[best]
-    return list(zip(scores.tolist(), found.tolist()))
+    return [(int(score), vec_id) for score, vec_id in zip(scores, found.tolist())]
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -76,8 +81,12 @@ def _search(k: int):
         if len(queries) and len(vectors):
             width = max(len(x) for t in (queries, vectors) for c in t["vector"].chunks for x in c)
             ids, postings = vectors["vec_id"].to_numpy(), np.ascontiguousarray(_matrix(vectors["vector"], width).T)
+            asked = _matrix(queries["vector"], width)
+            # Doubles are faster to multiply, and exact as long as no sum can reach 2 ** 53.
+            if width * float(np.abs(asked).max(initial=0)) * float(np.abs(postings).max(initial=0)) < 2 ** 52:
+                asked, postings = asked.astype(np.float64), postings.astype(np.float64)
             low, high = postings.min(axis=1), postings.max(axis=1)
-            for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"], width)):
+            for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
                 found += [(query_id, vec_id, score) for score, vec_id in
                           top_of_shard(ids, postings, query_id, query, k, low, high)]
         return pa.table([pa.array([r[i] for r in found], pa.int64()) for i in range(3)], ["query_id", "vec_id", "score"])

@@ -38,6 +38,13 @@ def test_rows_without_whole_vectors_take_no_part(spark):
         (1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 5, 0)]
 
 
+def test_scores_beyond_exact_doubles(spark):
+    big = 2 ** 30
+    df = spark.createDataFrame([(1, [big, 1]), (2, [big, 0]), (3, [big, 1]), (4, [big, 2])], "vec_id long, vector array<long>")
+    assert [tuple(r) for r in V.nearest(df.filter("vec_id = 1"), df, k=2).orderBy("rank").collect()] == [
+        (1, 1, 4, big * big + 2), (1, 2, 3, big * big + 1)]
+
+
 def test_whole_numbers(spark):
     odd = [[0.5, -0.001], None, [None, 1.0], [math.nan], [math.inf], []]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(odd)], "i int, v array<float>")
