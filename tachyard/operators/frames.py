@@ -25,11 +25,14 @@ def payload_schema(topic: str):
 
 def parse_payload(value: Column, schema) -> Column:
     """The payload as a struct; NULL when the text is NULL or not a JSON
-    object (an array, a scalar or cut-off text is none). Parsing to a struct
-    alone would give cut-off text a struct of NULLs, parsing to a map gives NULL."""
+    object (an array, a scalar or cut-off text is none). Cut-off text gives a
+    struct of NULLs, as an object without any of the fields does. Only then is the
+    text parsed again, to a map, which is NULL for cut-off text."""
     text = value.cast("string")
+    fields = F.from_json(text, schema, _JSON_OPTIONS)
+    filled = F.coalesce(*(fields[f.name].cast("string") for f in schema.fields if f.name != "timestamp")).isNotNull()
     readable = F.from_json(text, "map<string,string>", _JSON_OPTIONS).isNotNull()
-    return F.when(readable, F.from_json(text, schema, _JSON_OPTIONS))
+    return F.when(filled, fields).when(readable, fields)
 
 
 def decode_frames(df: DataFrame, topic: str = S.TOPIC_FULL, keep: tuple = ("msg_id", "asset_id"),
