@@ -24,7 +24,7 @@ from tachyard import schemas as S
 from tachyard.functions.scalar import maintenance_flag
 from tachyard.models import training as TR
 from tachyard.models.forecast import forecast
-from tachyard.models.treeshap import explain, read_trees
+from tachyard.models.treeshap import Explainer, explain, read_trees
 from tachyard.operators import live as LV
 from tachyard.operators.dashboard import fleet_intervals, forecast_messages
 from tachyard.operators.frames import to_points
@@ -263,7 +263,7 @@ def _start_scoring(spark: SparkSession, root: str, base: str, with_forecast: boo
     under ``scored`` for the monitors. ``names`` are those that messages use for
     columns, if they differ."""
     art = MP.monitor_artifact(spark, root)
-    trees = read_trees(spark, f"{art.path}/model") if with_top else None
+    explainer = Explainer.of(read_trees(spark, f"{art.path}/model"), len(art.model_features)) if with_top else None
     live = read_table_stream(spark, root, "live_feed", S.live_feed_schema())
     aligned = LV.align_live_features(live, keep=("arrived_at",))
     reason = F.when(F.col("event_time").isNull(), F.lit("bad_time")).otherwise(F.lit("incomplete"))
@@ -294,7 +294,7 @@ def _start_scoring(spark: SparkSession, root: str, base: str, with_forecast: boo
                 ready = ok.dropDuplicates(["event_id"]).select(
                     "event_id", *TR.prepared_columns(art.model_features, art.scaler, art.transform)
                 )
-                top = explain(ready, trees, art.model_features, "event_id", long=False).select(
+                top = explain(ready, explainer, art.model_features, "event_id", long=False).select(
                     "event_id", "responsible_feature"
                 )
                 s = s.join(top, "event_id")

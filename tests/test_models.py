@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tachyard import schemas as S
 from tachyard.models.forecast import perturb
-from tachyard.models.treeshap import TreeArrays, ensemble_shap, read_trees, tree_predict
+from tachyard.models import treeshap
+from tachyard.models.treeshap import Explainer, TreeArrays, ensemble_shap, read_trees, tree_predict
 from tachyard.operators.sampling import split_train_test, undersample
 from tachyard.plans import models as MO
 from tachyard.session import scratch_path
@@ -51,6 +52,19 @@ def _brute_shapley(trees: list[TreeArrays], x: np.ndarray) -> np.ndarray:
     return 2.0 * phi
 
 
+def test_explaining_more_rows_runs_no_more_recursions(monkeypatch):
+    # A made-up tree: x0 <= 0, then x1 <= 0 on the left.
+    tree = TreeArrays(*(np.array(v) for v in ([1, 2, -1, -1, -1], [4, 3, -1, -1, -1], [0, 1, -1, -1, -1],
+                                              [0.0, 0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 2.0, 4.0], [8.0, 4.0, 1.0, 3.0, 4.0])), 1.0)
+    explainer = Explainer.of([tree], 2)
+    monkeypatch.setattr(treeshap, "tree_shap", None)
+    X = np.array([[-1.0, -1.0], [-1.0, 1.0], [1.0, -1.0], [1.0, 1.0]] * 500)
+    phi, margin, base = explainer.explain(X)
+    assert np.allclose(margin, [2.0, 4.0, 8.0, 8.0] * 500)
+    assert np.allclose(phi[:4], [_brute_shapley([tree], x) for x in X[:4]])
+    assert np.allclose(phi.sum(axis=1), margin - base)
+
+
 def test_treeshap_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     # Made-up training rows: 4 features, the label depends on two of them.
