@@ -13,7 +13,7 @@ import pytest
 
 from tachyard.operators import trimming
 from tachyard.operators.drift import distribution_distance
-from tachyard.operators.quantiles import percentiles
+from tachyard.operators.quantiles import Bins, percentiles
 
 FRACTIONS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -53,6 +53,18 @@ def test_trimming_is_the_same_by_search(spark, columns, monkeypatch):
     assert sorted(kept.collect()) == sorted(again.collect())
 
 
+def test_a_visit_looks_at_its_own_column_only(spark, columns, monkeypatch):
+    rows = spark.createDataFrame([(v, v * v, w, None if i % 9 else v) for i, (v, w) in enumerate(zip(columns["spread"], columns["tied"]))][:3000],
+                                 "a double, b double, c double, d double")
+    kept, log = trimming.trim_outliers(rows, ["a", "b", "c", "d"], passes=2)
+    looked, found = [], Bins.percentiles
+    monkeypatch.setattr(trimming, "SINGLE_PASS_ROWS", 0)
+    monkeypatch.setattr(Bins, "percentiles", lambda self, df, cols, fractions: looked.append(cols) or found(self, df, cols, fractions))
+    again, same_log = trimming.trim_outliers(rows, ["a", "b", "c", "d"], passes=2)
+    assert log and log == same_log and all(len(cols) == 1 for cols in looked)
+    assert sorted(kept.collect()) == sorted(again.collect())
+
+
 def _distance(a, b):
     return max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in {*a, *b})
 
