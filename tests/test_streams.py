@@ -23,6 +23,7 @@ from tachyard.plans import models as MO
 from tachyard.plans import streams as ST
 from tachyard.plans import telemetry as TE
 from tachyard.sources.topics import MAX_FILES_CONF
+from tachyard.streaming.stateful import Snapshots, _InOrder
 from tests.compare import rows_of
 
 STREAMED = ("channel_readings", "frame_messages", "live_feed")
@@ -206,3 +207,26 @@ def test_nan_reading_is_a_reading(spark, tmp_path):
     assert got == order(CH.snapshot_channels(spark, str(tmp_path))) and sum("nan" in r for r in got) == 3
     sent = ST.publish_channel_snapshots(spark, str(tmp_path)).orderBy("tick").collect()
     assert [json.loads(r["value"])["pressure"] for r in sent] == [8.5, None, None, None]
+
+
+def test_snapshots_of_many_days_come_in_parts():
+    class Waiting(dict):
+        getValue, removeKey = (lambda self, k: self[k[0]]), (lambda self, k: self.pop(k[0]))
+
+        def keys(self):
+            return [(k,) for k in dict.keys(self)]
+
+    class Timer:
+        def getCurrentWatermarkInMs(self):
+            return 10**9
+
+    # Made-up readings: one in the middle of each ten minutes.
+    slots = 500
+    step = Snapshots(["pressure"])
+    ordered = _InOrder(step, {"us": "long", "reading_id": "long", "sensor": "int", "value": "double"}, "reading_id")
+    ordered.waiting = Waiting({s: ([s * 600_000_000 + 300_000_000], [s], [0], [float(s)]) for s in range(slots)})
+    ordered.memory = {"held": {}}
+    parts = list(ordered.handleExpiredTimer((1,), Timer(), None))
+    assert max(map(len, parts)) <= step.slots * 600
+    ticks = [t for part in parts for t in part["tick"]]
+    assert len(ticks) == (slots - 1) * 600 + 1 == len(set(ticks)) and not ordered.waiting
