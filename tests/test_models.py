@@ -19,6 +19,7 @@ from tachyard import schemas as S
 from tachyard.models.forecast import perturb
 from tachyard.models import treeshap
 from tachyard.models.treeshap import Explainer, TreeArrays, ensemble_shap, read_trees, tree_predict
+from tachyard.operators import sampling
 from tachyard.operators.sampling import split_train_test, undersample
 from tachyard.plans import models as MO
 from tachyard.session import scratch_path
@@ -155,3 +156,12 @@ def test_explanations_sum_to_margin(spark, sf01):
     assert worst < 1e-6
     assert per.filter("n != 16").count() == 0
     assert ex.select("base_value").distinct().count() == 1
+
+
+def test_balancing_groups_only_rows_that_can_be_drawn(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id as row_index", "int(id % 100 = 0) as status")
+    grouped, itemize = [], sampling.itemize
+    monkeypatch.setattr(sampling, "itemize", lambda df: grouped.append(df.count()) or itemize(df))
+    drawn = undersample(rows, "status", ["row_index"])
+    assert {r["status"]: r["count"] for r in drawn.groupBy("status").count().collect()} == {0: 400, 1: 400}
+    assert grouped and max(grouped) < 1000
