@@ -19,6 +19,7 @@ from tachyard import schemas as S
 from tachyard.models.forecast import perturb
 from tachyard.models import treeshap
 from tachyard.models.treeshap import Explainer, TreeArrays, ensemble_shap, read_trees, tree_predict
+from tachyard.models.training import fit_partitions
 from tachyard.operators import sampling
 from tachyard.operators.sampling import split_train_test, undersample
 from tachyard.plans import models as MO
@@ -165,3 +166,9 @@ def test_balancing_groups_only_rows_that_can_be_drawn(spark, monkeypatch):
     drawn = undersample(rows, "status", ["row_index"])
     assert {r["status"]: r["count"] for r in drawn.groupBy("status").count().collect()} == {0: 400, 1: 400}
     assert grouped and max(grouped) < 1000
+
+
+def test_fitting_uses_all_cores():
+    assert fit_partitions(14_000, 12) == 1
+    assert fit_partitions(560_000, 12) == 12
+    assert fit_partitions(3_400_000, 12) == 24
