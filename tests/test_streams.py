@@ -230,3 +230,34 @@ def test_snapshots_of_many_days_come_in_parts():
     assert max(map(len, parts)) <= step.slots * 600
     ticks = [t for part in parts for t in part["tick"]]
     assert len(ticks) == (slots - 1) * 600 + 1 == len(set(ticks)) and not ordered.waiting
+
+
+def test_one_timer_wakes_an_asset_however_many_slots_wait():
+    class Map(dict):
+        getValue, removeKey = (lambda self, k: self[k[0]]), (lambda self, k: self.pop(k[0]))
+        updateValue, containsKey = (lambda self, k, v: self.update({k[0]: v})), (lambda self, k: k[0] in self)
+
+        def keys(self):
+            return [(k,) for k in dict.keys(self)]
+
+    class Handle:
+        def __init__(self):
+            self.timers = []
+
+        def registerTimer(self, at):
+            self.timers.append(at)
+
+    class Timer:
+        def getCurrentWatermarkInMs(self):
+            return 300 * 600_000 + 1
+
+    # Made-up readings: two in each ten minutes, the later one first.
+    us = [s * 600_000_000 + minute * 60_000_000 for s in range(500) for minute in (7, 2)]
+    ordered = _InOrder(Snapshots(["pressure"]), {"us": "long", "reading_id": "long", "sensor": "int", "value": "double"}, "reading_id")
+    ordered.handle, ordered.waiting, ordered.memory = Handle(), Map(), {"held": {}}
+    rows = pd.DataFrame({"us": us, "reading_id": range(1000), "sensor": 0, "value": 1.5})
+    list(ordered.handleInputRows((1,), iter([rows[:600], rows[600:]]), Timer()))
+    assert len(ordered.waiting) == 500 and ordered.handle.timers == [600_001]
+    ticks = [t for part in ordered.handleExpiredTimer((1,), Timer(), None) for t in part["tick"]]
+    assert len(ticks) == 299 * 600 + 300 + 1 and sorted(ordered.waiting) == list(range(300, 500))
+    assert ordered.handle.timers == [600_001, 301 * 600_000 + 1]
