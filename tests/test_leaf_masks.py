@@ -36,7 +36,9 @@ def test_margins_equal_those_of_the_walk():
     # Many values lie exactly on a threshold, where a row goes left.
     X = rng.integers(0, 17, (3000, 4)) / 16
     expected = sum(t.weight * tree_predict(t, X) for t in trees)
-    np.testing.assert_allclose(LeafMasks.of(trees).margins(list(X.T)), expected, atol=1e-12)
+    masks = LeafMasks.of(trees)
+    np.testing.assert_allclose(masks.margins(list(X.T)), expected, atol=1e-12)
+    assert [len(group) for group, _ in masks.masks] == [3, 1]  # three features of eight intervals share a table
 
 
 def test_trees_with_more_leaves_than_bits_are_left_to_the_model():
